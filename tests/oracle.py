@@ -26,7 +26,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -57,8 +57,8 @@ def _sort_key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.4g}"))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, f"{float(v):.4g}"))
         else:
             out.append((2, repr(v)))
     return out
