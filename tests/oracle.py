@@ -53,15 +53,17 @@ def _norm(v):
 
 
 def _sort_key(row):
-    out = []
+    """Order rows by type class, then number (integers exact), then text."""
+    key = []
     for v in row:
         if v is None:
-            out.append((0, ""))
+            key.append((0, 0.0, ""))
         elif isinstance(v, (int, float)) and not isinstance(v, bool):
-            out.append((1, f"{float(v):.4g}"))
+            f = float(v)
+            key.append((1, f if f.is_integer() else float(f"{f:.5g}"), ""))
         else:
-            out.append((2, repr(v)))
-    return out
+            key.append((2, 0.0, repr(v)))
+    return key
 
 
 def _close(a, b, rel=1e-6, abs_=1e-7):
