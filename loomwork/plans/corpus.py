@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomwork.operators import text as T
+from loomwork.functions.udfs import vectorized
 from loomwork.sources.tables import table
 
 
@@ -241,7 +242,7 @@ def _chunk_udf(fn, size: int, overlap: int):
     def chunk(texts: pd.Series) -> pd.Series:
         return texts.apply(lambda t: fn(t, size, overlap))
 
-    return F.pandas_udf(chunk, CHUNK_SCHEMA)
+    return vectorized(chunk, CHUNK_SCHEMA)
 
 
 def _explode_chunks(df: DataFrame, chunks) -> DataFrame:
@@ -423,7 +424,7 @@ def _decode_series(s: pd.Series) -> pd.Series:
 
 def decode_entities(c):
     """Decode &amp; &lt; &gt; &quot; &#39; &nbsp; (as a space) and numeric references in one pass."""
-    return F.pandas_udf(_decode_series, "string")(c)
+    return vectorized(_decode_series, "string")(c)
 
 
 def _clean_html(c):
@@ -512,7 +513,7 @@ def _cells_series(s: pd.Series) -> pd.Series:
 
 def html_table_cells(c):
     """Cells of the top-level HTML tables of a page, as an array of structs."""
-    return F.pandas_udf(_cells_series, CELL_SCHEMA)(c)
+    return vectorized(_cells_series, CELL_SCHEMA)(c)
 
 
 def pages_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

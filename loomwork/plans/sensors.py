@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomwork.functions.udfs import ship_package
 from loomwork.operators.ordering import dense_number
 from loomwork.operators.timeseries import first_per_key_time, usable
 from loomwork.session import work_dir
@@ -382,6 +383,7 @@ def _ewma_group(alpha: float):
 def sensor_ewma(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially weighted mean of each series (s_1 = x_1); the last value is the
     flat forecast.  A sequential recurrence, run per sensor with pandas."""
+    ship_package(spark)
     s = usable_series(spark, data_dir).select("id", "timestamp", "value")
     return s.groupBy("id").applyInPandas(_ewma_group(alpha), EWMA_SCHEMA)
 
@@ -417,6 +419,7 @@ def sensor_holt_winters(spark: SparkSession, data_dir: str, season: int = 24, ho
 
     Seasonal index for step h reads slot n - L + ((h - 1) mod L).
     """
+    ship_package(spark)
     s = usable_series(spark, data_dir).select("id", "timestamp", "value")
     return s.groupBy("id").applyInPandas(_holt_winters_group(season, horizon, alpha, beta, gamma), HW_SCHEMA)
 
