@@ -430,3 +430,135 @@ SELECT * FROM raw_orders o
 WHERE o.customer_id IS NULL OR o.customer_id NOT IN (
   SELECT customer_id FROM customer_cdc WHERE operation = 'DELETE' AND customer_id IS NOT NULL)
 """
+
+
+# --------------------------------------------------------------------------
+# Write-audit-publish and incremental totals
+
+
+def orders_write_audit_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage every raw order file, audit it, and publish only the files that pass.
+
+    A file (batch) passes when no row has a NULL order_id or customer_id and
+    none of its order ids was published by an earlier passing file, in order
+    of (file_modified, source_file).  Whether a file passes depends on the
+    outcome of earlier files, so outcomes are settled in rounds over small
+    per-order aggregates: a file is failed as soon as an earlier passing file
+    shares an id, passed once no earlier undecided file shares one.  Each
+    round settles at least the earliest undecided file; the staged rows of
+    passing files are then appended to the published table in one write.
+    """
+    root = root or work_dir(spark, "orders_write_audit_publish")
+    raw = table(spark, data_dir, "raw_orders")
+    staging = os.path.join(root, "staging")
+    raw.write.mode("overwrite").partitionBy("source_file").parquet(staging)
+    files = raw.groupBy("source_file").agg(
+        F.max("file_modified").alias("file_modified"), F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("order_id").isNull() | F.col("customer_id").isNull()).alias("bad_rows"),
+    )
+    files = files.withColumn("seq", F.row_number().over(Window.orderBy("file_modified", "source_file")))
+    files = files.checkpoint(eager=True)
+    ids = raw.filter(F.col("order_id").isNotNull()).select("source_file", "order_id").distinct().join(
+        files.select("source_file", "seq"), "source_file"
+    ).select("order_id", "seq").checkpoint(eager=True)
+    status = files.select("seq", F.when(F.col("bad_rows") > 0, "fail").otherwise("open").alias("status"))
+    while True:
+        status = status.checkpoint(eager=True)
+        if status.filter(F.col("status") == "open").limit(1).count() == 0:
+            break
+        s = ids.join(status, "seq")
+        per_id = s.groupBy("order_id").agg(
+            F.min(F.when(F.col("status") == "pass", F.col("seq"))).alias("p"),
+            F.min(F.when(F.col("status") == "open", F.col("seq"))).alias("u"),
+        )
+        verdict = s.filter(F.col("status") == "open").join(per_id, "order_id").groupBy("seq").agg(
+            F.max(F.coalesce(F.col("p") < F.col("seq"), F.lit(False))).alias("blocked"),
+            F.max(F.coalesce(F.col("u") < F.col("seq"), F.lit(False))).alias("waiting"),
+        )
+        status = status.join(verdict, "seq", "left").select(
+            "seq",
+            F.when(F.col("status") != "open", F.col("status"))
+            .when(F.coalesce("blocked", F.lit(False)), "fail")
+            .when(~F.coalesce("waiting", F.lit(False)), "pass")
+            .otherwise("open").alias("status"),
+        )
+    audit = files.join(status, "seq").select("source_file", "file_modified", "row_count",
+                                             (F.col("status") == "pass").alias("published"))
+    audit = audit.checkpoint(eager=True)
+    passing = audit.filter("published").select("source_file")
+    staged = spark.read.parquet(staging)
+    staged.join(passing, "source_file", "left_semi").write.mode("append").parquet(os.path.join(root, "published"))
+    return audit
+
+
+def orders_daily_incremental(spark: SparkSession, data_dir: str, start_cutoff: str = "2022-04-01 00:00:00",
+                             increments: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """Daily order totals built from files before ``start_cutoff``, then folded forward.
+
+    Each increment aggregates only the rows of files past the stored
+    high-water mark (file modification time) and adds them to the stored
+    totals with a full outer join; the new totals and mark are written as a
+    new version.  A late row adds to its own date, however old.
+    """
+    root = root or work_dir(spark, "orders_daily_incremental")
+    raw = table(spark, data_dir, "raw_orders")
+    cuts = [start_cutoff, *(increments or ["2022-05-01 00:00:00", "2022-06-01 00:00:00"]), None]
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return silver_orders(rows).groupBy(F.to_date("order_timestamp").alias("order_date")).agg(
+            F.count(F.lit(1)).alias("total_daily_orders")
+        )
+
+    mark = None
+    store = None
+    for version, cut in enumerate(cuts):
+        rows = raw
+        if mark is not None:
+            rows = rows.filter(F.col("file_modified") > F.lit(mark))
+        if cut is not None:
+            rows = rows.filter(F.col("file_modified") < F.lit(cut).cast("timestamp"))
+        new = totals_of(rows)
+        if store is None:
+            merged = new
+        else:
+            old = spark.read.parquet(store)
+            merged = old.join(new.withColumnRenamed("total_daily_orders", "add"), "order_date", "full").select(
+                "order_date",
+                (F.coalesce("total_daily_orders", F.lit(0)) + F.coalesce("add", F.lit(0))).alias("total_daily_orders"),
+            )
+        store = os.path.join(root, "totals", f"v{version:04d}")
+        merged.write.mode("overwrite").parquet(store)
+        newest = rows.agg(F.max("file_modified")).first()[0]
+        if newest is not None:
+            mark = newest
+        spark.createDataFrame([(version, mark)], "version int, high_water timestamp").write.mode("overwrite").parquet(
+            os.path.join(root, "marks", f"v{version:04d}")
+        )
+    return spark.read.parquet(store)
+
+
+ORDERS_DAILY_INCREMENTAL_SQL = f"""
+WITH {_SILVER_CTES}
+SELECT CAST(order_timestamp AS DATE) AS order_date, count(*) AS total_daily_orders
+FROM silver_orders WHERE order_timestamp > TIMESTAMP '2021-12-25 00:00:00' GROUP BY 1
+"""
+
+ORDERS_WRITE_AUDIT_PUBLISH_SQL = """
+WITH RECURSIVE f AS (
+  SELECT source_file, max(file_modified) AS file_modified, count(*) AS row_count,
+         count(*) FILTER (WHERE order_id IS NULL OR customer_id IS NULL) AS bad,
+         row_number() OVER (ORDER BY max(file_modified), source_file) AS seq
+  FROM raw_orders GROUP BY source_file),
+ids AS (SELECT DISTINCT r.order_id, f.seq FROM raw_orders r JOIN f USING (source_file) WHERE r.order_id IS NOT NULL),
+walk(seq, published, seen) AS (
+  SELECT 0::BIGINT, false, []::BIGINT[]
+  UNION ALL
+  SELECT f.seq,
+         f.bad = 0 AND NOT EXISTS (SELECT 1 FROM ids WHERE ids.seq = f.seq AND list_contains(w.seen, ids.order_id)),
+         CASE WHEN f.bad = 0 AND NOT EXISTS (SELECT 1 FROM ids WHERE ids.seq = f.seq
+                                             AND list_contains(w.seen, ids.order_id))
+              THEN list_concat(w.seen, (SELECT coalesce(list(order_id), []) FROM ids WHERE ids.seq = f.seq))
+              ELSE w.seen END
+  FROM walk w JOIN f ON f.seq = w.seq + 1)
+SELECT f.source_file, f.file_modified, f.row_count, w.published FROM f JOIN walk w USING (seq)
+"""
