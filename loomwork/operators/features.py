@@ -276,3 +276,66 @@ def chi_square_scores(df: DataFrame, label: str, features: dict[str, Column]) ->
         F.sum(F.pow(F.col("o") - e, 2) / e).alias("chi2"),
         ((F.count_distinct("value") - 1) * (F.count_distinct("label") - 1)).cast("bigint").alias("dof"),
     )
+
+
+def _knn_block(cols: list[str], k: int):
+    def run(pdf):
+        import pandas as pd
+
+        q = pdf[pdf["__is_q"]]
+        c = pdf[~pdf["__is_q"]]
+        if q.empty or c.empty:
+            return pd.DataFrame({"__tid": [], "__d": [], "__y": []})
+        qx = q[cols].to_numpy(dtype=float)
+        cx = c[cols].to_numpy(dtype=float)
+        cy = c["__y"].to_numpy(dtype=float)
+        d = np.sqrt(((qx[:, None, :] - cx[None, :, :]) ** 2).sum(axis=2))
+        take = min(k, d.shape[1])
+        kth = np.partition(d, take - 1, axis=1)[:, take - 1]
+        out_t, out_d, out_y = [], [], []
+        tid = q["__tid"].to_numpy()
+        for i in range(d.shape[0]):
+            sel = np.nonzero(d[i] <= kth[i])[0]
+            out_t.extend([tid[i]] * len(sel))
+            out_d.extend(d[i, sel].tolist())
+            out_y.extend(cy[sel].tolist())
+        return pd.DataFrame({"__tid": out_t, "__d": out_d, "__y": out_y})
+
+    return run
+
+
+def knn_impute_mean(targets: DataFrame, donors: DataFrame, cols: list[str], value: str, k: int = 5,
+                    block_size: int = 2048) -> DataFrame:
+    """For each target row, the mean ``value`` of all donors within its k-th smallest
+    Euclidean distance on ``cols`` (ties at the k-th distance included), and their count.
+
+    Exact, as a blocked brute force: each (target block, donor block) task
+    keeps its donors within the local k-th distance, which always contains
+    every donor within the global one; a final ranking per target finds the
+    global k-th distance.  ``targets`` needs a unique ``__tid``.
+    """
+    from loomwork.functions.udfs import ship_package
+
+    ship_package(targets.sparkSession)
+    nt, nd = targets.count(), donors.count()
+    tb, db = max(1, -(-nt // block_size)), max(1, -(-nd // block_size))
+    q = targets.select(
+        "__tid", *[F.col(c).cast("double").alias(c) for c in cols], F.lit(None).cast("double").alias("__y"),
+        F.lit(True).alias("__is_q"), F.pmod(F.xxhash64("__tid"), F.lit(tb)).cast("int").alias("__qb"),
+        F.explode(F.sequence(F.lit(0), F.lit(db - 1))).alias("__cb"),
+    )
+    d = donors.select(
+        F.lit(None).cast("long").alias("__tid"), *[F.col(c).cast("double").alias(c) for c in cols],
+        F.col(value).cast("double").alias("__y"), F.lit(False).alias("__is_q"),
+        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("__qb"),
+        F.pmod(F.monotonically_increasing_id(), F.lit(db)).cast("int").alias("__cb"),
+    )
+    cand = q.unionByName(d).groupBy("__qb", "__cb").applyInPandas(
+        _knn_block(cols, k), "__tid long, __d double, __y double"
+    )
+    w = Window.partitionBy("__tid").orderBy("__d")
+    ranked = cand.withColumn("__r", F.row_number().over(w)).withColumn("__n", F.count(F.lit(1)).over(
+        Window.partitionBy("__tid")))
+    kth = ranked.filter(F.col("__r") == F.least(F.lit(k), F.col("__n"))).select("__tid", F.col("__d").alias("__kd"))
+    within = cand.join(kth, "__tid").filter(F.col("__d") <= F.col("__kd"))
+    return within.groupBy("__tid").agg(F.avg("__y").alias("imputed"), F.count(F.lit(1)).alias("donors"))

@@ -231,6 +231,21 @@ def health_drift(spark: SparkSession, data_dir: str, threshold: float = 0.2) ->
     return psi.select("column_name", "psi", (F.col("psi") > threshold).alias("drifted"))
 
 
+def health_knn_impute(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Missing BMI filled with the mean BMI of the k nearest complete records on
+    (Age, Education, income), ties at the k-th distance included."""
+    cols = ["Age", "Education", "income"]
+    df = records(spark, data_dir)
+    known = F.col("Age").isNotNull() & F.col("Education").isNotNull() & F.col("income").isNotNull()
+    donors = df.filter(known & F.col("BMI").isNotNull())
+    targets = df.filter(known & F.col("BMI").isNull()).withColumn("__tid", F.monotonically_increasing_id())
+    targets = targets.checkpoint(eager=True)
+    filled = FT.knn_impute_mean(targets, donors, cols, "BMI", k)
+    return targets.join(filled, "__tid").select(
+        "ID", "Age", "Education", "income", F.col("imputed").alias("bmi_imputed"), "donors"
+    )
+
+
 def health_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal components of the centred measures BMI, Age, Education, income."""
     comps = FT.principal_components(records(spark, data_dir), ["BMI", "Age", "Education", "income"])
@@ -387,3 +402,17 @@ HEALTH_DRIFT_SQL = " UNION ALL ".join(
       SELECT sum((pc - pb) * ln(pc / pb)) AS psi FROM f)"""
     for c in ["BMI", "Age", "HighCholest", "income"]
 )
+
+HEALTH_KNN_IMPUTE_SQL = """
+WITH d AS (SELECT Age, Education, income, BMI FROM health_records
+           WHERE BMI IS NOT NULL AND Age IS NOT NULL AND Education IS NOT NULL AND income IS NOT NULL),
+t AS (SELECT row_number() OVER () AS tid, ID, Age, Education, income FROM health_records
+      WHERE BMI IS NULL AND Age IS NOT NULL AND Education IS NOT NULL AND income IS NOT NULL),
+p AS (SELECT t.tid, d.BMI, sqrt((t.Age - d.Age) ** 2 + (t.Education - d.Education) ** 2
+                               + (CAST(t.income AS DOUBLE) - d.income) ** 2) AS dist FROM t, d),
+r AS (SELECT *, row_number() OVER (PARTITION BY tid ORDER BY dist) AS rn, count(*) OVER (PARTITION BY tid) AS n FROM p),
+k AS (SELECT tid, dist AS kd FROM r WHERE rn = least(5, n))
+SELECT t.ID, t.Age, t.Education, t.income, avg(p.BMI) AS bmi_imputed, count(*) AS donors
+FROM t JOIN k USING (tid) JOIN p ON p.tid = t.tid AND p.dist <= k.kd
+GROUP BY t.tid, t.ID, t.Age, t.Education, t.income
+"""

@@ -258,6 +258,12 @@ def rate_alerts(s: DataFrame, stuck: float = 0.00001, spike: float = 0.05) -> Da
     return out.filter(F.col("severity").isNotNull())
 
 
+def sensor_rate_alerts(spark: SparkSession, data_dir: str, stuck: float = 0.00001, spike: float = 0.05) -> DataFrame:
+    """Readings whose rate of change from the previous reading (in time order,
+    whatever the arrival order) is implausibly low ('error') or high ('critical')."""
+    return rate_alerts(usable_series(spark, data_dir), stuck, spike)
+
+
 def sensor_freshness(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
     """FRESH, AGING or STALE per sensor by whole hours since its last delivery."""
     r = readings(spark, data_dir)
@@ -573,3 +579,14 @@ SELECT id, "timestamp", value, 'range', 'critical', value FROM r WHERE uv < -20
 UNION ALL
 SELECT id, "timestamp", value, 'rate', 'critical', rate FROM r WHERE uv IS NOT NULL AND pr IS NOT NULL AND rate > 0.05
 """
+
+SENSOR_RATE_ALERTS_SQL = f"""
+WITH {_SERIES},
+p AS (SELECT id, "timestamp", value, lag("timestamp") OVER w AS previous_timestamp, lag(value) OVER w AS previous_value
+      FROM u WINDOW w AS (PARTITION BY id ORDER BY "timestamp")),
+r AS (SELECT *, abs(value - previous_value) / (epoch_us("timestamp" - previous_timestamp) / 1e6) AS rate
+      FROM p WHERE previous_timestamp IS NOT NULL)
+SELECT id, "timestamp", previous_timestamp, value, previous_value, rate,
+       CASE WHEN rate < 0.00001 THEN 'error' ELSE 'critical' END AS severity FROM r
+WHERE rate < 0.00001 OR rate > 0.05
+"""
