@@ -603,7 +603,8 @@ WHERE text IS NOT NULL AND length(text) > 0 AND k * 450 < length(text)
 
 TRIM_CONVERSATIONS_SQL = """
 WITH c AS (SELECT *, CAST(coalesce(len(regexp_extract_all(text, '\\S+')), 0) AS INTEGER) AS tokens,
-                  row_number() OVER (PARTITION BY conv_id ORDER BY turn, text) AS rn FROM conversations),
+                  row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, text NULLS FIRST) AS rn
+           FROM conversations),
 s AS (SELECT *, rn = 1 AND role = 'system' AS is_system FROM c),
 t AS (SELECT *, sum(CASE WHEN is_system THEN tokens ELSE 0 END) OVER (PARTITION BY conv_id) AS st,
              sum(CASE WHEN is_system THEN 0 ELSE tokens END) OVER (PARTITION BY conv_id ORDER BY rn DESC

@@ -411,16 +411,15 @@ WHERE operation <> 'DELETE'
 
 CUSTOMER_CHANGES_BETWEEN_SQL = f"""
 WITH {_CLEAN},
-a AS (SELECT * FROM ({_latest_sql("to_timestamp(timestamp) <= TIMESTAMPTZ '2022-02-28 23:59:59+00'")})
+a AS (SELECT *, true AS present FROM ({_latest_sql("to_timestamp(timestamp) <= TIMESTAMPTZ '2022-02-28 23:59:59+00'")})
       WHERE operation <> 'DELETE'),
-b AS (SELECT * FROM ({_latest_sql("to_timestamp(timestamp) <= TIMESTAMPTZ '2022-04-30 23:59:59+00'")})
+b AS (SELECT *, true AS present FROM ({_latest_sql("to_timestamp(timestamp) <= TIMESTAMPTZ '2022-04-30 23:59:59+00'")})
       WHERE operation <> 'DELETE')
-SELECT coalesce(b.customer_id, a.customer_id) AS customer_id,
-  CASE WHEN a.customer_id IS NULL THEN 'insert' WHEN b.customer_id IS NULL THEN 'delete' ELSE 'update' END
-    AS change_type,
-  {", ".join(f"CASE WHEN b.customer_id IS NOT NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in ATTRS)}
-FROM a FULL JOIN b ON a.customer_id = b.customer_id
-WHERE a.customer_id IS NULL OR b.customer_id IS NULL
+SELECT CASE WHEN b.present THEN b.customer_id ELSE a.customer_id END AS customer_id,
+  CASE WHEN a.present IS NULL THEN 'insert' WHEN b.present IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+  {", ".join(f"CASE WHEN b.present THEN b.{c} ELSE a.{c} END AS {c}" for c in ATTRS)}
+FROM a FULL JOIN b ON a.customer_id IS NOT DISTINCT FROM b.customer_id
+WHERE a.present IS NULL OR b.present IS NULL
    OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in ATTRS)}
 """
 
