@@ -151,3 +151,17 @@ def test_knn_matches_numpy(spark):
     for i in range(len(vecs)):
         assert sorted(got[i]) == sorted(np.argsort(-sims[i])[:3].tolist())
     assert 500 not in got and 501 not in got
+
+
+def test_tolerance_join_matches_brute_force(spark):
+    from loomwork.operators.joins import join_tolerance
+
+    rng = random.Random(9)
+    base = dt.datetime(2024, 1, 1)
+    left = [(rng.randint(1, 3), base + dt.timedelta(seconds=rng.randint(0, 3600)), i) for i in range(150)]
+    right = [(rng.randint(1, 3), base + dt.timedelta(seconds=rng.randint(0, 3600)), j) for j in range(150)]
+    ldf = spark.createDataFrame(left, "k int, lt timestamp, li int")
+    rdf = spark.createDataFrame(right, "k int, rt timestamp, ri int")
+    got = sorted((r.li, r.ri) for r in join_tolerance(ldf, rdf, "k", "lt", "rt", 60).collect())
+    want = sorted((a[2], b[2]) for a in left for b in right if a[0] == b[0] and abs((a[1] - b[1]).total_seconds()) <= 60)
+    assert got == want

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from loomwork.plans import clicks, corpus, customers, graph, health, orders, privacy, retrieval, sensors
+from loomwork.plans import clicks, corpus, customers, graph, health, orders, privacy, retrieval, sensors, warehouse
 from oracle import assert_same
 
 CASES = [
@@ -95,6 +95,10 @@ CASES = [
     (graph.graph_dangling_edges, graph.GRAPH_DANGLING_EDGES_SQL),
     (retrieval.embedding_knn, retrieval.EMBEDDING_KNN_SQL),
     (retrieval.label_centroids, retrieval.LABEL_CENTROIDS_SQL),
+    (warehouse.agg_grouped, warehouse.AGG_GROUPED_SQL),
+    (warehouse.join_star, warehouse.JOIN_STAR_SQL),
+    (warehouse.join_asof, warehouse.JOIN_ASOF_SQL),
+    (warehouse.top_k_per_group, warehouse.TOP_K_PER_GROUP_SQL),
 ]
 
 
