@@ -70,3 +70,40 @@ def first_per_key_time(df: DataFrame, key: str, ts: str, arrival: str) -> DataFr
 def usable(c: str) -> Column:
     """A measurement that is neither NULL nor NaN."""
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
+
+
+def neighbors(df: DataFrame, key: str | list[str], ts: str, payload: list[str], cond: Column | None = None,
+              include_current: bool = False, bucket_seconds: int = 86_400) -> DataFrame:
+    """Add ``__prev`` and ``__next``: the nearest earlier and later rows of the same key
+    (by ``ts``) that satisfy ``cond``, as structs of ``ts`` and ``payload``.
+
+    With ``include_current`` the current row counts as its own ``__prev`` when
+    it satisfies ``cond``.  Rows are first matched inside (key, time bucket)
+    groups, and the last and first qualifying rows of every bucket (one small
+    row per key and bucket) carry across buckets, so a key holding a large
+    share of the rows is spread over many tasks instead of one window.
+    Times must be unique within a key.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    ok = F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
+    item = F.when(ok, F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in payload]))
+    x = df.withColumn("__item", item).withColumn(
+        "__b", F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / (bucket_seconds * 1_000_000))
+    )
+    w = Window.partitionBy(*keys, "__b").orderBy(ts)
+    before = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    x = x.withColumn("__pl", F.last("__item", ignorenulls=True).over(before)).withColumn(
+        "__nl", F.first("__item", ignorenulls=True).over(after)
+    )
+    buckets = x.groupBy(*keys, "__b").agg(F.max("__item").alias("__last"), F.min("__item").alias("__first"))
+    bw = Window.partitionBy(*keys).orderBy("__b")
+    buckets = buckets.select(
+        *keys, "__b",
+        F.last("__last", ignorenulls=True).over(bw.rowsBetween(Window.unboundedPreceding, -1)).alias("__pc"),
+        F.first("__first", ignorenulls=True).over(bw.rowsBetween(1, Window.unboundedFollowing)).alias("__nc"),
+    )
+    out = x.join(buckets, [*keys, "__b"])
+    return out.withColumn("__prev", F.coalesce("__pl", "__pc")).withColumn(
+        "__next", F.coalesce("__nl", "__nc")
+    ).drop("__item", "__b", "__pl", "__nl", "__pc", "__nc")

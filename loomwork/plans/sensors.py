@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.udfs import ship_package
 from loomwork.operators.ordering import dense_number
-from loomwork.operators.timeseries import first_per_key_time, usable
+from loomwork.operators.timeseries import first_per_key_time, neighbors, usable
 from loomwork.session import work_dir
 from loomwork.sources.tables import table
 
@@ -83,7 +83,7 @@ def sensor_missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_gaps(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
     """Silences longer than ``minutes`` between consecutive readings of a sensor."""
     s = readings(spark, data_dir).filter(F.col("timestamp").isNotNull()).select("id", "timestamp").distinct()
-    nxt = s.withColumn("gap_end", F.lead("timestamp").over(_by_sensor()))
+    nxt = neighbors(s, "id", "timestamp", []).withColumn("gap_end", F.col("__next.t"))
     mins = _seconds_between(F.col("timestamp"), F.col("gap_end")) / 60.0
     return nxt.filter(mins > minutes).select(
         "id", F.col("timestamp").alias("gap_start"), "gap_end", mins.alias("gap_minutes")
@@ -92,20 +92,19 @@ def sensor_gaps(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFr
 
 def sensor_fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's last usable value carried forward over missing readings."""
-    s = series(spark, data_dir)
-    w = _by_sensor().rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.last(_value_if_usable(), ignorenulls=True).over(w)
-    out = s.select("id", "timestamp", "value", filled.alias("value_filled"))
+    s = neighbors(series(spark, data_dir), "id", "timestamp", ["value"], usable("value"), include_current=True)
+    out = s.select("id", "timestamp", "value", F.col("__prev.value").alias("value_filled"))
     return out.withColumn("filled", ~usable("value") & F.col("value_filled").isNotNull())
 
 
 def sensor_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values filled linearly in time between the nearest usable readings."""
-    s = series(spark, data_dir)
-    known = F.when(usable("value"), F.struct(F.col("timestamp").alias("t"), F.col("value").alias("v")))
-    before = F.last(known, ignorenulls=True).over(_by_sensor().rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(known, ignorenulls=True).over(_by_sensor().rowsBetween(1, Window.unboundedFollowing))
-    x = s.select("id", "timestamp", "value", before.alias("p"), after.alias("n"))
+    s = neighbors(series(spark, data_dir), "id", "timestamp", ["value"], usable("value"))
+    x = s.select("id", "timestamp", "value",
+                 F.struct(F.col("__prev.t").alias("t"), F.col("__prev.value").alias("v")).alias("p"),
+                 F.struct(F.col("__next.t").alias("t"), F.col("__next.value").alias("v")).alias("n"))
+    x = x.withColumn("p", F.when(F.col("p.t").isNotNull(), F.col("p"))).withColumn(
+        "n", F.when(F.col("n.t").isNotNull(), F.col("n")))
     frac = _seconds_between(F.col("p.t"), F.col("timestamp")) / _seconds_between(F.col("p.t"), F.col("n.t"))
     interp = F.col("p.v") + (F.col("n.v") - F.col("p.v")) * frac
     return x.select(
@@ -225,10 +224,10 @@ def sensor_robust_stats(spark: SparkSession, data_dir: str, trim: float = 0.1) -
 def sensor_threshold_anomalies(spark: SparkSession, data_dir: str, low: float = -20.0, high: float = 80.0,
                                max_rate: float = 0.05) -> DataFrame:
     """Missing-value, absolute-range and change-rate detectors, one row per firing."""
-    s = series(spark, data_dir)
-    prev = F.last(F.when(usable("value"), F.struct(F.col("timestamp").alias("t"), F.col("value").alias("v"))),
-                  ignorenulls=True).over(_by_sensor().rowsBetween(Window.unboundedPreceding, -1))
-    x = s.select("id", "timestamp", "value", prev.alias("p"))
+    s = neighbors(series(spark, data_dir), "id", "timestamp", ["value"], usable("value"))
+    x = s.select("id", "timestamp", "value",
+                 F.when(F.col("__prev").isNotNull(),
+                        F.struct(F.col("__prev.t").alias("t"), F.col("__prev.value").alias("v"))).alias("p"))
     rate = F.abs(F.col("value") - F.col("p.v")) / _seconds_between(F.col("p.t"), F.col("timestamp"))
     def fired_as(name: str, severity: str, measure: Column) -> Column:
         return F.struct(F.lit(name).alias("detector"), F.lit(severity).alias("severity"),
@@ -247,8 +246,11 @@ def sensor_threshold_anomalies(spark: SparkSession, data_dir: str, low: float =
 def rate_alerts(s: DataFrame, stuck: float = 0.00001, spike: float = 0.05) -> DataFrame:
     """Readings whose change rate from the previous reading is below ``stuck`` ('error')
     or above ``spike`` ('critical'); a rate exactly at a threshold is normal."""
-    prev = F.lag(F.struct("timestamp", "value")).over(_by_sensor())
-    x = s.select("id", "timestamp", "value", prev.alias("p"))
+    x = neighbors(s, "id", "timestamp", ["value"]).select(
+        "id", "timestamp", "value",
+        F.when(F.col("__prev").isNotNull(),
+               F.struct(F.col("__prev.t").alias("timestamp"), F.col("__prev.value").alias("value"))).alias("p"),
+    )
     rate = F.abs(F.col("value") - F.col("p.value")) / _seconds_between(F.col("p.timestamp"), F.col("timestamp"))
     sev = F.when(rate < stuck, "error").when(rate > spike, "critical")
     out = x.filter(F.col("p").isNotNull()).select(
@@ -590,3 +592,18 @@ SELECT id, "timestamp", previous_timestamp, value, previous_value, rate,
        CASE WHEN rate < 0.00001 THEN 'error' ELSE 'critical' END AS severity FROM r
 WHERE rate < 0.00001 OR rate > 0.05
 """
+
+SENSOR_INTERPOLATE_SQL = f"""
+WITH {_SERIES},
+k AS (SELECT id, "timestamp", value,
+        CASE WHEN value IS NOT NULL AND NOT isnan(value) THEN {{'t': "timestamp", 'v': value}} END AS known FROM s),
+n AS (SELECT *, last_value(known IGNORE NULLS) OVER (PARTITION BY id ORDER BY "timestamp"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p,
+               first_value(known IGNORE NULLS) OVER (PARTITION BY id ORDER BY "timestamp"
+                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nx FROM k)
+SELECT id, "timestamp", value,
+  CASE WHEN known IS NOT NULL THEN value
+       WHEN p IS NOT NULL AND nx IS NOT NULL
+       THEN p.v + (nx.v - p.v) * (epoch_us("timestamp" - p.t) / epoch_us(nx.t - p.t)) END AS value_interpolated
+FROM n
+"""

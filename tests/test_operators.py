@@ -165,3 +165,25 @@ def test_tolerance_join_matches_brute_force(spark):
     got = sorted((r.li, r.ri) for r in join_tolerance(ldf, rdf, "k", "lt", "rt", 60).collect())
     want = sorted((a[2], b[2]) for a in left for b in right if a[0] == b[0] and abs((a[1] - b[1]).total_seconds()) <= 60)
     assert got == want
+
+
+def test_neighbors_across_buckets(spark):
+    from loomwork.operators.timeseries import neighbors
+
+    rng = random.Random(11)
+    base = dt.datetime(2022, 3, 1)
+    rows = []
+    for key, n in (("hot", 500), ("a", 30), ("b", 3)):
+        ts = sorted({base + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 6)) for _ in range(n)})
+        rows += [(key, t, rng.choice([None, 1.0, 2.0, 3.0])) for t in ts]
+    df = spark.createDataFrame(rows, "k string, t timestamp, v double")
+    got = {(r.k, r.t): (r["__prev"], r["__next"]) for r in
+           neighbors(df, "k", "t", ["v"], F.col("v").isNotNull(), bucket_seconds=3600).collect()}
+    for key in ("hot", "a", "b"):
+        series = sorted((t, v) for k, t, v in rows if k == key)
+        for i, (t, _) in enumerate(series):
+            before = [s for s in series[:i] if s[1] is not None]
+            after = [s for s in series[i + 1:] if s[1] is not None]
+            prev, nxt = got[(key, t)]
+            assert (prev["t"] if prev else None) == (before[-1][0] if before else None)
+            assert (nxt["t"] if nxt else None) == (after[0][0] if after else None)

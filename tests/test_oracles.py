@@ -74,6 +74,7 @@ CASES = [
     (sensors.sensor_forecast_linear, sensors.SENSOR_FORECAST_LINEAR_SQL),
     (sensors.sensor_threshold_anomalies, sensors.SENSOR_THRESHOLD_ANOMALIES_SQL),
     (sensors.sensor_rate_alerts, sensors.SENSOR_RATE_ALERTS_SQL),
+    (sensors.sensor_interpolate, sensors.SENSOR_INTERPOLATE_SQL),
     (corpus.corpus_tokens, corpus.CORPUS_TOKENS_SQL),
     (corpus.corpus_term_counts, corpus.CORPUS_TERM_COUNTS_SQL),
     (corpus.corpus_ngrams, corpus.CORPUS_NGRAMS_SQL),
