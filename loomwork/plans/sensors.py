@@ -207,8 +207,9 @@ def sensor_robust_stats(spark: SparkSession, data_dir: str, trim: float = 0.1) -
         F.max("value").alias("hi"), F.percentile("value", 0.25).alias("p25"),
         F.percentile("value", 0.5).alias("median"), F.percentile("value", 0.75).alias("p75"),
     )
-    ranked = r.withColumn("__r", F.row_number().over(Window.partitionBy("id").orderBy("value")))
-    ranked = ranked.join(stats.select("id", "n"), "id")
+    # Positions in value order come from distributed numbering, so a sensor with
+    # a large share of the readings is not sorted in one task.
+    ranked = dense_number(r, ["value"], "__r", group_cols=["id"]).join(stats.select("id", "n"), "id")
     cut = F.floor(F.col("n") * trim)
     trimmed = ranked.filter((F.col("__r") > cut) & (F.col("__r") <= F.col("n") - cut)).groupBy("id").agg(
         F.avg("value").alias("trimmed_mean")
