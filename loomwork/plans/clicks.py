@@ -524,3 +524,116 @@ SELECT rk - CAST(ceil(n / 2) AS BIGINT) + 1 AS replay_seq, "offset", key, value,
        make_timestamp("timestamp" * 1000) AS kafka_timestamp
 FROM r WHERE rk >= ceil(n / 2)
 """
+
+
+def _typed_on(expr: str, field: str, kind: str) -> str:
+    path = f"'$.{field}'"
+    if kind == "string":
+        return f"CASE WHEN json_type({expr}, {path}) = 'VARCHAR' THEN {expr}->>{path} END"
+    if kind == "bigint":
+        return (f"CASE WHEN json_type({expr}, {path}) IN ('UBIGINT', 'BIGINT') "
+                f"THEN TRY_CAST({expr}->>{path} AS BIGINT) END")
+    return (f"CASE WHEN json_type({expr}, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST({expr}->>{path} AS DOUBLE) END")
+
+
+_ITEM_ROWS = f"""
+ir AS (SELECT e.*, g.i, json_extract(e.js, '$.items[' || g.i || ']') AS it
+       FROM e, generate_series(0, CASE WHEN json_type(e.js, '$.items') = 'ARRAY'
+                                       THEN CAST(json_array_length(e.js, '$.items') AS BIGINT) ELSE 0 END - 1) g(i)),
+items AS (SELECT topic, partition, "offset", user_id, event_name, device, state, event_timestamp, i,
+                 {_typed_on('it', 'item_id', 'string')} AS item_id, {_typed_on('it', 'item_name', 'string')} AS item_name,
+                 {_typed_on('it', 'quantity', 'bigint')} AS quantity, {_typed_on('it', 'price_in_usd', 'double')} AS price,
+                 {_typed_on('it', 'item_revenue_in_usd', 'double')} AS rev, {_typed_on('it', 'coupon', 'string')} AS coupon
+          FROM ir)"""
+
+CLICK_ITEMS_SQL = f"""
+WITH {_DECODED}, {_ITEM_ROWS}
+SELECT topic, partition, "offset", user_id, event_name, CAST(i AS INTEGER) AS item_pos, item_id, item_name,
+       quantity, price AS price_in_usd, rev AS item_revenue_in_usd, coupon FROM items
+UNION ALL
+SELECT topic, partition, "offset", user_id, event_name, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM e
+WHERE coalesce(json_type(js, '$.items') = 'ARRAY' AND json_array_length(js, '$.items') > 0, false) = false
+"""
+
+USER_LIFETIME_VALUE_SQL = f"""
+WITH {_DECODED}, {_ITEM_ROWS},
+u AS (SELECT DISTINCT user_id FROM e WHERE user_id IS NOT NULL),
+o AS (SELECT user_id, count(*) AS total_orders, make_timestamp(min(event_timestamp)) AS first_purchase,
+             make_timestamp(max(event_timestamp)) AS last_purchase
+      FROM e WHERE event_name = 'finalize' AND user_id IS NOT NULL GROUP BY 1),
+it AS (SELECT user_id, item_id, quantity * price AS spend FROM items WHERE event_name = 'finalize' AND user_id IS NOT NULL),
+sp AS (SELECT user_id, sum(spend) AS total_spent FROM it GROUP BY 1),
+fav AS (SELECT user_id, item_id FROM (
+          SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY sum(spend) DESC NULLS LAST, item_id) AS rn
+          FROM it WHERE item_id IS NOT NULL GROUP BY 1, 2) WHERE rn = 1)
+SELECT u.user_id, coalesce(o.total_orders, 0) AS total_orders, sp.total_spent, o.first_purchase, o.last_purchase,
+       fav.item_id AS preferred_item,
+       CASE WHEN sp.total_spent > 400 THEN 'High Value' WHEN sp.total_spent > 200 THEN 'Medium Value'
+            ELSE 'Low Value' END AS customer_segment
+FROM u LEFT JOIN o USING (user_id) LEFT JOIN sp USING (user_id) LEFT JOIN fav USING (user_id)
+"""
+
+USER_FEATURE_TABLE_SQL = f"""
+WITH {_DECODED},
+x AS (SELECT *, make_timestamp(event_timestamp) AS t,
+        CASE WHEN event_name = 'add_item' AND json_type(js, '$.items') = 'ARRAY' THEN
+          (SELECT coalesce(sum({_typed_on('j.value', 'quantity', 'bigint')}), 0) FROM json_each(js, '$.items') j) END AS added
+      FROM e WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
+        AND make_timestamp(event_timestamp) < TIMESTAMP '2022-03-25 00:00:00'),
+f AS (SELECT user_id, count(*) AS events, count(DISTINCT event_name) AS distinct_event_names,
+             count(*) FILTER (WHERE event_name = 'finalize') AS purchases, coalesce(sum(revenue), 0) AS revenue,
+             CAST(coalesce(sum(added), 0) AS BIGINT) AS items_added, count(DISTINCT CAST(t AS DATE)) AS active_days,
+             max(t) AS last_seen FROM x GROUP BY 1),
+td AS (SELECT user_id, device FROM (SELECT user_id, device, row_number() OVER (PARTITION BY user_id
+        ORDER BY count(*) DESC, device) AS rn FROM x WHERE device IS NOT NULL GROUP BY 1, 2) WHERE rn = 1)
+SELECT f.user_id, events, distinct_event_names, purchases, revenue, items_added, active_days, last_seen,
+       epoch_us(TIMESTAMP '2022-03-25 00:00:00' - last_seen) / 86400e6 AS days_since_last, td.device AS top_device
+FROM f LEFT JOIN td USING (user_id)
+"""
+
+USER_ACTIVITY_ACCUMULATE_SQL = f"""
+WITH {_DECODED}
+SELECT user_id, count(*) AS activity_count, max(make_timestamp("timestamp" * 1000)) AS last_activity
+FROM e WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+EVENT_RATE_ANOMALIES_SQL = f"""
+WITH {_DECODED},
+w AS (SELECT event_name, date_trunc('minute', make_timestamp(event_timestamp)) - k * INTERVAL 1 MINUTE AS window_start
+      FROM e, range(5) r(k) WHERE event_name IS NOT NULL AND event_timestamp IS NOT NULL),
+c AS (SELECT event_name, window_start, count(*) AS n FROM w GROUP BY ALL),
+b AS (SELECT event_name, avg(n) AS m, stddev_samp(n) AS sd FROM c
+      WHERE window_start >= TIMESTAMP '2022-03-31 22:00:00' AND window_start < TIMESTAMP '2022-03-31 23:30:00'
+      GROUP BY 1)
+SELECT c.event_name, c.window_start, c.n / 300.0 AS current_rate, b.m / 300.0 AS historical_avg_rate,
+       CASE WHEN c.n > b.m + 2 * b.sd THEN 'HIGH' WHEN c.n < b.m - 2 * b.sd THEN 'LOW' ELSE 'NORMAL' END AS anomaly_status
+FROM c JOIN b USING (event_name)
+WHERE c.window_start >= TIMESTAMP '2022-03-31 23:30:00' AND c.window_start < TIMESTAMP '2022-04-01 00:00:00'
+"""
+
+CLICK_JSON_SHAPES_SQL = """
+WITH m AS (SELECT DISTINCT ON (key, topic, partition, "offset") * FROM click_log),
+d AS (SELECT try(decode(from_base64(value))) AS txt FROM m),
+j AS (SELECT CASE WHEN coalesce(json_valid(txt), false) AND json_type(txt) = 'OBJECT' THEN CAST(txt AS JSON) END AS js
+      FROM d),
+s AS (SELECT CASE WHEN js IS NULL THEN 'invalid' ELSE (
+        SELECT string_agg(k || ':' || CASE json_type(js, '$."' || k || '"')
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END, ',' ORDER BY k)
+        FROM unnest(json_keys(js)) t(k)) END AS shape FROM j)
+SELECT shape, count(*) AS message_count FROM s GROUP BY shape
+"""
+
+CLICK_MIXED_TYPES_SQL = f"""
+WITH {_DECODED},
+t AS (SELECT topic, partition, "offset", json_type(js, '$.event_timestamp') AS jt, js->>'$.event_timestamp' AS raw
+      FROM e WHERE js IS NOT NULL)
+SELECT topic, partition, "offset",
+  CASE WHEN jt IS NULL THEN 'missing' WHEN jt = 'NULL' THEN 'null' WHEN jt = 'VARCHAR' THEN 'string' ELSE 'number' END
+    AS raw_type,
+  CASE WHEN jt IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(raw AS BIGINT)
+       WHEN jt = 'DOUBLE' AND CAST(raw AS DOUBLE) = floor(CAST(raw AS DOUBLE)) THEN TRY_CAST(CAST(raw AS DOUBLE) AS BIGINT)
+       WHEN jt = 'VARCHAR' AND regexp_matches(raw, '^[0-9]+$') THEN TRY_CAST(raw AS BIGINT) END AS event_timestamp
+FROM t
+"""
