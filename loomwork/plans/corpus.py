@@ -652,3 +652,26 @@ SELECT doc_id, CAST(coalesce(length(text), 0) AS BIGINT) AS n_chars,
   coalesce(regexp_matches(text, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}'), false) AS has_email
 FROM documents
 """
+
+DETECT_LANGUAGE_SQL = f"""
+WITH t AS (SELECT doc_id, lang, unnest({_TOK}) AS term FROM documents),
+c AS (SELECT doc_id, term, count(*) AS n FROM t GROUP BY ALL),
+p AS (SELECT lang, term, count(*) AS c FROM t WHERE lang IS NOT NULL GROUP BY ALL),
+tl AS (SELECT lang, sum(c) AS cl FROM p GROUP BY lang),
+v AS (SELECT count(DISTINCT term) AS v FROM t),
+dl AS (SELECT doc_id, sum(n) AS dn FROM c GROUP BY doc_id),
+s1 AS (SELECT c.doc_id, p.lang, sum(c.n * ln(p.c + 1)) AS s FROM c JOIN p USING (term) GROUP BY ALL),
+sc AS (SELECT dl.doc_id, tl.lang, coalesce(s1.s, 0) - dl.dn * ln(tl.cl + v.v) AS score
+       FROM dl, tl, v LEFT JOIN s1 ON s1.doc_id = dl.doc_id AND s1.lang = tl.lang),
+b AS (SELECT doc_id, lang AS predicted_lang FROM (SELECT *, row_number() OVER (PARTITION BY doc_id
+        ORDER BY score DESC, lang) AS rn FROM sc) WHERE rn = 1)
+SELECT d.doc_id, d.lang, b.predicted_lang, b.predicted_lang = d.lang AS correct
+FROM documents d LEFT JOIN b USING (doc_id)
+"""
+
+ASSEMBLE_CONTEXT_SQL = f"""
+WITH h AS ({BM25_SEARCH_SQL})
+SELECT h.item_id, string_agg(coalesce(d.text, ''), chr(10) || chr(10) ORDER BY h.rank) AS context,
+       list(d.source ORDER BY h.rank) AS sources, list(h.doc_id ORDER BY h.rank) AS doc_ids
+FROM h JOIN documents d USING (doc_id) GROUP BY h.item_id
+"""

@@ -416,3 +416,34 @@ SELECT t.ID, t.Age, t.Education, t.income, avg(p.BMI) AS bmi_imputed, count(*) A
 FROM t JOIN k USING (tid) JOIN p ON p.tid = t.tid AND p.dist <= k.kd
 GROUP BY t.tid, t.ID, t.Age, t.Education, t.income
 """
+
+HEALTH_CHI_SQUARE_SQL = f"""
+WITH f AS (
+  SELECT 'HighCholest' AS feature, CAST(HighCholest AS VARCHAR) AS value, HighBP AS label FROM health_records
+  UNION ALL SELECT 'Education', CAST(Education AS VARCHAR), HighBP FROM health_records
+  UNION ALL SELECT 'income', CAST(income AS VARCHAR), HighBP FROM health_records
+  UNION ALL SELECT 'Age_Group', CASE WHEN Age IS NOT NULL THEN {_AGE_GROUP} END, HighBP FROM health_records),
+c AS (SELECT feature, value, label, count(*) AS o FROM f WHERE value IS NOT NULL AND label IS NOT NULL GROUP BY ALL),
+rt AS (SELECT feature, value, sum(o) AS rt FROM c GROUP BY ALL),
+ct AS (SELECT feature, label, sum(o) AS ct FROM c GROUP BY ALL),
+n AS (SELECT feature, sum(o) AS n FROM c GROUP BY ALL),
+g AS (SELECT rt.feature, rt.value, ct.label, rt.rt, ct.ct, n.n FROM rt JOIN ct USING (feature) JOIN n USING (feature)),
+x AS (SELECT g.feature, sum(power(coalesce(c.o, 0) - g.rt * g.ct / g.n, 2) / (g.rt * g.ct / g.n)) AS chi2,
+             (count(DISTINCT g.value) - 1) * (count(DISTINCT g.label) - 1) AS dof
+      FROM g LEFT JOIN c USING (feature, value, label) GROUP BY g.feature)
+SELECT feature, chi2, CAST(dof AS BIGINT) AS dof,
+       CAST(row_number() OVER (ORDER BY chi2 DESC, feature) AS INTEGER) AS feature_rank,
+       row_number() OVER (ORDER BY chi2 DESC, feature) <= 2 AS selected
+FROM x
+"""
+
+HEALTH_POWER_TRANSFORM_SQL = """
+WITH x AS (SELECT BMI AS x FROM health_records WHERE BMI > 0),
+g AS (SELECT round(-2.0 + 0.1 * i, 1) AS lam FROM range(41) t(i)),
+l AS (SELECT lam, (lam - 1) * sum(ln(x)) - count(*) / 2.0 * ln(var_pop(CASE WHEN lam = 0 THEN ln(x)
+                 ELSE (power(x, lam) - 1) / lam END)) AS llf FROM g, x GROUP BY lam),
+b AS (SELECT lam FROM l ORDER BY llf DESC, lam LIMIT 1)
+SELECT ID, BMI, b.lam AS lambda,
+       CASE WHEN BMI > 0 THEN CASE WHEN b.lam = 0 THEN ln(BMI) ELSE (power(BMI, b.lam) - 1) / b.lam END END AS bmi_boxcox
+FROM health_records, b
+"""

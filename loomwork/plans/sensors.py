@@ -608,3 +608,13 @@ SELECT id, "timestamp", value,
        THEN p.v + (nx.v - p.v) * (epoch_us("timestamp" - p.t) / epoch_us(nx.t - p.t)) END AS value_interpolated
 FROM n
 """
+
+SENSOR_EWMA_SQL = f"""
+WITH RECURSIVE {_SERIES},
+x AS (SELECT id, "timestamp", value, row_number() OVER (PARTITION BY id ORDER BY "timestamp") AS i FROM u),
+r(id, i, "timestamp", value, ewma) AS (
+  SELECT id, i, "timestamp", value, value FROM x WHERE i = 1
+  UNION ALL
+  SELECT x.id, x.i, x."timestamp", x.value, 0.2 * x.value + 0.8 * r.ewma FROM r JOIN x ON x.id = r.id AND x.i = r.i + 1)
+SELECT id, "timestamp", value, ewma FROM r
+"""

@@ -96,6 +96,18 @@ CASES = [
     (graph.graph_dangling_edges, graph.GRAPH_DANGLING_EDGES_SQL),
     (retrieval.embedding_knn, retrieval.EMBEDDING_KNN_SQL),
     (retrieval.label_centroids, retrieval.LABEL_CENTROIDS_SQL),
+    (clicks.click_items, clicks.CLICK_ITEMS_SQL),
+    (clicks.user_lifetime_value, clicks.USER_LIFETIME_VALUE_SQL),
+    (clicks.user_feature_table, clicks.USER_FEATURE_TABLE_SQL),
+    (clicks.user_activity_accumulate, clicks.USER_ACTIVITY_ACCUMULATE_SQL),
+    (clicks.event_rate_anomalies, clicks.EVENT_RATE_ANOMALIES_SQL),
+    (clicks.click_json_shapes, clicks.CLICK_JSON_SHAPES_SQL),
+    (clicks.click_mixed_types, clicks.CLICK_MIXED_TYPES_SQL),
+    (health.health_chi_square, health.HEALTH_CHI_SQUARE_SQL),
+    (health.health_power_transform, health.HEALTH_POWER_TRANSFORM_SQL),
+    (sensors.sensor_ewma, sensors.SENSOR_EWMA_SQL),
+    (corpus.detect_language, corpus.DETECT_LANGUAGE_SQL),
+    (corpus.assemble_context, corpus.ASSEMBLE_CONTEXT_SQL),
     (warehouse.agg_grouped, warehouse.AGG_GROUPED_SQL),
     (warehouse.join_star, warehouse.JOIN_STAR_SQL),
     (warehouse.join_asof, warehouse.JOIN_ASOF_SQL),
