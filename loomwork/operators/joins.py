@@ -21,8 +21,11 @@ def join_asof(left: DataFrame, right: DataFrame, by: str, left_ts: str, right_ts
     """Each left row with the latest right row of the same key at or before its time.
 
     Unmatched left rows are kept with NULL right columns.  A right row at the
-    same time as a left row counts as "at or before".
+    same time as a left row counts as "at or before"; among right rows at the
+    same time the greatest (by ``right_cols``) wins.  Right rows with a NULL
+    key or time can match nothing and are left out.
     """
+    right = right.filter(F.col(by).isNotNull() & F.col(right_ts).isNotNull())
     payload = F.struct(*[F.col(c).alias(c) for c in [right_ts, *right_cols]])
     lcols = left.columns
     l = left.select(*lcols, F.col(left_ts).alias("__t"), F.lit(1).alias("__side"), F.lit(None).alias("__r"))
@@ -31,7 +34,7 @@ def join_asof(left: DataFrame, right: DataFrame, by: str, left_ts: str, right_ts
     r = r.select(*l.columns)
     l = l.withColumn("__r", F.lit(None).cast(r.schema["__r"].dataType))
     both = l.unionByName(r)
-    w = Window.partitionBy(by).orderBy("__t", "__side").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(by).orderBy("__t", "__side", "__r").rowsBetween(Window.unboundedPreceding, 0)
     carried = both.withColumn("__m", F.last("__r", ignorenulls=True).over(w)).filter(F.col("__side") == 1)
     return carried.select(*lcols, *[F.col(f"__m.{c}").alias(c if c not in lcols else f"right_{c}")
                                     for c in [right_ts, *right_cols]])

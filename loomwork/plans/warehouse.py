@@ -50,7 +50,8 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with the same user's latest view at or before it (NULL if none)."""
+    """Each purchase with the same user's latest view at or before it (NULL if none;
+    views at the same instant resolve to the greatest view id)."""
     ev = table(spark, data_dir, "events").select("event_id", "ts", "user_id", "event_type")
     purchases = ev.filter(F.col("event_type") == "purchase").select("event_id", "ts", "user_id")
     views = ev.filter(F.col("event_type") == "view").select(
@@ -87,10 +88,12 @@ JOIN part ON p_partkey = l_partkey JOIN supplier ON s_suppkey = l_suppkey
 """
 
 JOIN_ASOF_SQL = """
-WITH p AS (SELECT event_id, ts, user_id FROM events WHERE event_type = 'purchase'),
-v AS (SELECT user_id, ts AS view_ts, event_id AS view_id FROM events WHERE event_type = 'view')
-SELECT p.event_id, p.ts, p.user_id, v.view_id, v.view_ts
-FROM p ASOF LEFT JOIN v ON p.user_id = v.user_id AND p.ts >= v.view_ts
+WITH p AS (SELECT row_number() OVER () AS rid, event_id, ts, user_id FROM events WHERE event_type = 'purchase'),
+v AS (SELECT user_id, ts AS view_ts, event_id AS view_id FROM events
+      WHERE event_type = 'view' AND user_id IS NOT NULL AND ts IS NOT NULL),
+m AS (SELECT p.rid, max({'t': v.view_ts, 'id': v.view_id}) AS best
+      FROM p LEFT JOIN v ON p.user_id = v.user_id AND v.view_ts <= p.ts GROUP BY p.rid)
+SELECT p.event_id, p.ts, p.user_id, m.best.id AS view_id, m.best.t AS view_ts FROM p JOIN m USING (rid)
 """
 
 TOP_K_PER_GROUP_SQL = """
