@@ -323,13 +323,20 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bm25_inputs(spark: SparkSession, data_dir: str):
+    """Postings (doc_id, term, f) of whitespace tokens, checkpointed once so the
+    corpus statistics and the scoring join all read them instead of
+    re-tokenizing; document lengths are sums of the postings."""
     docs = documents(spark, data_dir)
-    tok = docs.select("doc_id", T.whitespace_tokens(F.col("text")).alias("tok"))
-    doc_len = tok.select("doc_id", F.size("tok").alias("dl"))
-    stats = doc_len.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
-    doc_tf = tok.select("doc_id", F.explode("tok").alias("term")).groupBy("doc_id", "term").agg(
-        F.count(F.lit(1)).alias("f")
+    doc_tf = (
+        docs.select("doc_id", F.explode(T.whitespace_tokens(F.col("text"))).alias("term"))
+        .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("f"))
+        .checkpoint(eager=True)
+    )
+    lengths = doc_tf.groupBy("doc_id").agg(F.sum("f").alias("dl"))
+    doc_len = docs.select("doc_id").join(lengths, "doc_id", "left").select(
+        "doc_id", F.coalesce("dl", F.lit(0)).alias("dl")
     )
+    stats = doc_len.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
     queries = table(spark, data_dir, "benchmark").select(
         "item_id", F.explode(T.whitespace_tokens(F.col("text"))).alias("term")
     ).groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qn"))
