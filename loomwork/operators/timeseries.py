@@ -107,3 +107,28 @@ def neighbors(df: DataFrame, key: str | list[str], ts: str, payload: list[str],
     return out.withColumn("__prev", F.coalesce("__pl", "__pc")).withColumn(
         "__next", F.coalesce("__nl", "__nc")
     ).drop("__item", "__b", "__pl", "__nl", "__pc", "__nc")
+
+
+def row_chunks(df: DataFrame, key: str, ts: str, before: int, after: int = 0, chunk: int = 50_000) -> DataFrame:
+    """Prepare rows for row-count windows that a hot key must not serialize.
+
+    Each key's rows are numbered in ``ts`` order with distributed numbering,
+    cut into chunks of ``chunk`` rows, and the ``before`` rows preceding and
+    ``after`` rows following every chunk are copied into it as context
+    (``__ctx`` true).  A window partitioned by (key, ``__chunk``), ordered by
+    ``ts`` and spanning at most ``before`` preceding and ``after`` following
+    rows then sees exactly the rows it would see over the whole key; keep
+    the rows with ``__ctx`` false.
+    """
+    from loomwork.operators.ordering import dense_number
+
+    if before >= chunk or after >= chunk:
+        raise ValueError("the chunk must be longer than the window")
+    numbered = dense_number(df, [ts], "__i", group_cols=[key], start=0)
+    c = F.floor(F.col("__i") / chunk)
+    pos = F.col("__i") - c * chunk
+    home = F.struct(c.alias("c"), F.lit(False).alias("ctx"))
+    nxt = F.when(pos >= chunk - before, F.struct((c + 1).alias("c"), F.lit(True).alias("ctx")))
+    prv = F.when(pos < after, F.struct((c - 1).alias("c"), F.lit(True).alias("ctx")))
+    placed = numbered.withColumn("__p", F.explode(F.filter(F.array(home, nxt, prv), lambda x: x.isNotNull())))
+    return placed.withColumn("__chunk", F.col("__p.c")).withColumn("__ctx", F.col("__p.ctx")).drop("__p", "__i")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.udfs import ship_package
 from loomwork.operators.ordering import dense_number
-from loomwork.operators.timeseries import first_per_key_time, neighbors, usable
+from loomwork.operators.timeseries import first_per_key_time, neighbors, row_chunks, usable
 from loomwork.session import work_dir
 from loomwork.sources.tables import table
 
@@ -168,24 +168,29 @@ def sensor_profile_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_rolling_median(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
-    """Median, 90th percentile and range of each reading's trailing ``n`` readings."""
-    s = usable_series(spark, data_dir)
-    w = _by_sensor().rowsBetween(-(n - 1), 0)
+    """Median, 90th percentile and range of each reading's trailing ``n`` readings.
+
+    Windows run per (sensor, chunk of readings) with the preceding readings
+    copied in as context, so one busy sensor spreads over many tasks.
+    """
+    s = row_chunks(usable_series(spark, data_dir), "id", "timestamp", before=n - 1)
+    w = Window.partitionBy("id", "__chunk").orderBy("timestamp").rowsBetween(-(n - 1), 0)
     return s.select(
-        "id", "timestamp", "value",
+        "__ctx", "id", "timestamp", "value",
         F.percentile("value", 0.5).over(w).alias("rolling_median"),
         F.percentile("value", 0.9).over(w).alias("rolling_p90"),
         (F.max("value").over(w) - F.min("value").over(w)).alias("rolling_range"),
-    )
+    ).filter(~F.col("__ctx")).drop("__ctx")
 
 
 def sensor_rolling_zscore(spark: SparkSession, data_dir: str, n: int = 24, k: float = 3.0) -> DataFrame:
     """Score against the trailing ``n`` readings (population deviation); 0 for a
     short or constant window; flag beyond ``k``."""
-    s = usable_series(spark, data_dir)
-    w = _by_sensor().rowsBetween(-(n - 1), 0)
-    x = s.select("id", "timestamp", "value", F.avg("value").over(w).alias("m"),
+    s = row_chunks(usable_series(spark, data_dir), "id", "timestamp", before=n - 1)
+    w = Window.partitionBy("id", "__chunk").orderBy("timestamp").rowsBetween(-(n - 1), 0)
+    x = s.select("id", "timestamp", "value", "__ctx", F.avg("value").over(w).alias("m"),
                  F.stddev_pop("value").over(w).alias("sd"), F.count(F.lit(1)).over(w).alias("c"))
+    x = x.filter(~F.col("__ctx"))
     z = F.when((F.col("c") == n) & (F.col("sd") > 0), (F.col("value") - F.col("m")) / F.col("sd")).otherwise(0.0)
     return x.select("id", "timestamp", "value", z.alias("zscore")).withColumn("outlier", F.abs("zscore") > k)
 
@@ -356,8 +361,10 @@ def sensor_decompose(spark: SparkSession, data_dir: str, half_window: int = 12)
     aggregated sums (a 2 x 2 system in closed form).
     """
     s = usable_series(spark, data_dir).select("id", "timestamp", "value")
-    w = _by_sensor().rowsBetween(-half_window, half_window)
-    t = s.withColumn("trend", F.avg("value").over(w)).withColumn("r", F.col("value") - F.col("trend"))
+    s = row_chunks(s, "id", "timestamp", before=half_window, after=half_window)
+    w = Window.partitionBy("id", "__chunk").orderBy("timestamp").rowsBetween(-half_window, half_window)
+    t = s.withColumn("trend", F.avg("value").over(w)).filter(~F.col("__ctx")).drop("__ctx", "__chunk")
+    t = t.withColumn("r", F.col("value") - F.col("trend"))
     ang = 2 * np.pi * (F.unix_seconds("timestamp") % 86400) / 86400.0
     t = t.withColumn("c", F.cos(ang)).withColumn("sn", F.sin(ang))
     sums = t.groupBy("id").agg(

@@ -187,3 +187,22 @@ def test_neighbors_across_buckets(spark):
             prev, nxt = got[(key, t)]
             assert (prev["t"] if prev else None) == (before[-1][0] if before else None)
             assert (nxt["t"] if nxt else None) == (after[0][0] if after else None)
+
+
+def test_row_chunks_keep_whole_windows(spark):
+    from pyspark.sql import Window
+
+    from loomwork.operators.timeseries import row_chunks
+
+    rng = random.Random(4)
+    base = dt.datetime(2022, 3, 1)
+    rows = [(k, base + dt.timedelta(seconds=i * 7 + rng.randint(0, 3)), float(rng.randint(0, 50)))
+            for k, n in (("hot", 400), ("x", 9)) for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, t timestamp, v double")
+    full = Window.partitionBy("k").orderBy("t").rowsBetween(-4, 2)
+    want = {(r.k, r.t): r.s for r in df.select("k", "t", F.sum("v").over(full).alias("s")).collect()}
+    ch = row_chunks(df, "k", "t", before=4, after=2, chunk=13)
+    w = Window.partitionBy("k", "__chunk").orderBy("t").rowsBetween(-4, 2)
+    got = ch.select("k", "t", "__ctx", F.sum("v").over(w).alias("s")).filter(~F.col("__ctx")).collect()
+    assert len(got) == len(rows)
+    assert all(want[(r.k, r.t)] == r.s for r in got)
