@@ -259,6 +259,21 @@ def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def status_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver status events counted by status and day with every subtotal (a cube).
+
+    ``grouping_level`` is a bitmask: 1 when status is rolled up, 2 when day is.
+    """
+    s = silver_status(table(spark, data_dir, "raw_order_status")).select(
+        "order_status", F.to_date("order_status_timestamp").alias("status_date")
+    )
+    c = s.cube("order_status", "status_date").agg(
+        (F.grouping("order_status") + 2 * F.grouping("status_date")).cast("int").alias("grouping_level"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    return c.select("order_status", "status_date", "grouping_level", "events")
+
+
 def daily_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders per UTC date (dates without orders have no row)."""
     orders = silver_orders(table(spark, data_dir, "raw_orders"))
@@ -562,3 +577,12 @@ walk(seq, published, seen) AS (
   FROM walk w JOIN f ON f.seq = w.seq + 1)
 SELECT f.source_file, f.file_modified, f.row_count, w.published FROM f JOIN walk w USING (seq)
 """
+
+STATUS_CUBE_SQL = f"""
+WITH {_SILVER_CTES}
+SELECT order_status, CAST(order_status_timestamp AS DATE) AS status_date,
+       CAST(grouping(order_status) + 2 * grouping(CAST(order_status_timestamp AS DATE)) AS INTEGER) AS grouping_level,
+       count(*) AS events
+FROM silver_status WHERE order_status_timestamp > TIMESTAMP '2021-12-25 00:00:00'
+GROUP BY CUBE (order_status, CAST(order_status_timestamp AS DATE))
+"""

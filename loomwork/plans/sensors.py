@@ -64,6 +64,20 @@ def sensor_resample(spark: SparkSession, data_dir: str, minutes: int = 15) -> Da
     return out
 
 
+def sensor_upsample(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """Every epoch-aligned bucket from each sensor's first to last reading, empty ones included.
+
+    The grid comes from one small row per sensor (first and last bucket);
+    buckets without readings have 0 readings and NULL statistics.
+    """
+    res = sensor_resample(spark, data_dir, minutes)
+    span = res.groupBy("id").agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
+    grid = span.select("id", F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {minutes} MINUTES"))).alias("bucket_start"))
+    j = grid.join(res, ["id", "bucket_start"], "left")
+    return j.select("id", "bucket_start", F.coalesce("readings", F.lit(0)).alias("readings"),
+                    "avg_value", "min_value", "max_value")
+
+
 def sensor_missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours between a sensor's first and last reading in which it sent nothing.
 
@@ -625,3 +639,14 @@ r(id, i, "timestamp", value, ewma) AS (
   SELECT x.id, x.i, x."timestamp", x.value, 0.2 * x.value + 0.8 * r.ewma FROM r JOIN x ON x.id = r.id AND x.i = r.i + 1)
 SELECT id, "timestamp", value, ewma FROM r
 """
+
+SENSOR_UPSAMPLE_SQL = f"""
+WITH {_SERIES},
+r AS (SELECT id, time_bucket(INTERVAL 15 MINUTES, "timestamp", TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket_start,
+             count(*) AS readings, avg({_V}) AS avg_value, min({_V}) AS min_value, max({_V}) AS max_value
+      FROM s GROUP BY ALL),
+g AS (SELECT id, unnest(generate_series(min(bucket_start), max(bucket_start), INTERVAL 15 MINUTES)) AS bucket_start
+      FROM r GROUP BY id)
+SELECT g.id, g.bucket_start, coalesce(r.readings, 0) AS readings, r.avg_value, r.min_value, r.max_value
+FROM g LEFT JOIN r USING (id, bucket_start)
+"""

@@ -108,6 +108,8 @@ CASES = [
     (sensors.sensor_ewma, sensors.SENSOR_EWMA_SQL),
     (corpus.detect_language, corpus.DETECT_LANGUAGE_SQL),
     (corpus.assemble_context, corpus.ASSEMBLE_CONTEXT_SQL),
+    (sensors.sensor_upsample, sensors.SENSOR_UPSAMPLE_SQL),
+    (orders.status_cube, orders.STATUS_CUBE_SQL),
     (warehouse.agg_grouped, warehouse.AGG_GROUPED_SQL),
     (warehouse.join_star, warehouse.JOIN_STAR_SQL),
     (warehouse.join_asof, warehouse.JOIN_ASOF_SQL),
