@@ -17,7 +17,6 @@ from pyspark.ml.feature import VectorAssembler
 from loomwork.functions.columns import age_group, cholesterol_group
 from loomwork.operators import features as FT
 from loomwork.operators import quality as Q
-from loomwork.session import work_dir
 from loomwork.sources.files import load_new_files
 from loomwork.sources.tables import table
 
