@@ -17,9 +17,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from loomwork.functions.udfs import ship_package
 from loomwork.operators.timeseries import usable
 from loomwork.streaming.runner import file_stream, read_batches, run_available, write_batch
 
@@ -172,3 +176,64 @@ def run_sensor_dedup(spark: SparkSession, landing: str, root: str, horizon_hours
 
 def read_deduped(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path, READING_SCHEMA).drop("batch_id")
+
+
+# --------------------------------------------------------------------------
+# Rate alerts with per-sensor state
+
+ALERT_SCHEMA = (
+    "id string, timestamp timestamp, previous_timestamp timestamp, value double, previous_value double, "
+    "rate double, severity string"
+)
+LAST_READING_SCHEMA = "t long, v double"
+
+
+def _rate_alert_state(stuck: float, spike: float):
+    def run(key, batches, state):
+        parts = [b for b in batches]
+        pdf = pd.concat(parts) if parts else pd.DataFrame(columns=["id", "timestamp", "value", "received_at"])
+        pdf = pdf[pdf["value"].notna() & ~np.isnan(pdf["value"].astype(float))]
+        pdf = pdf.sort_values(["timestamp", "received_at"]).drop_duplicates("timestamp", keep="first")
+        last_t, last_v = state.get if state.exists else (None, None)
+        rows = []
+        for t, v in zip(pdf["timestamp"], pdf["value"]):
+            t_us = int(pd.Timestamp(t).value // 1000)
+            if last_t is not None and t_us <= last_t:
+                continue
+            if last_t is not None:
+                rate = abs(v - last_v) / ((t_us - last_t) / 1e6)
+                sev = "error" if rate < stuck else ("critical" if rate > spike else None)
+                if sev:
+                    rows.append((key[0], pd.Timestamp(t), pd.Timestamp(last_t * 1000), v, last_v, rate, sev))
+            last_t, last_v = t_us, float(v)
+        if last_t is not None:
+            state.update((last_t, last_v))
+        yield pd.DataFrame(rows, columns=["id", "timestamp", "previous_timestamp", "value", "previous_value",
+                                          "rate", "severity"])
+
+    return run
+
+
+def run_sensor_rate_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                           stuck: float = 0.00001, spike: float = 0.05) -> None:
+    """Append rate-of-change alerts as readings stream in, keeping each sensor's
+    last reading as state between micro-batches.
+
+    Readings are taken in time order within a batch and against the stored
+    reading; a reading older than a sensor's stored one arrives too late to
+    change alerts already written and raises none (the whole-feed job
+    ``plans.sensors.sensor_rate_alerts`` gives the exact answer for any
+    arrival order).
+    """
+    ship_package(spark)
+    stream = file_stream(spark, landing, READING_SCHEMA).filter(F.col("timestamp").isNotNull()).select(
+        "id", "timestamp", "value", "received_at"
+    )
+    alerts = stream.groupBy("id").applyInPandasWithState(
+        _rate_alert_state(stuck, spike), ALERT_SCHEMA, LAST_READING_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    q = (alerts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()

@@ -115,3 +115,22 @@ def test_streaming_history_equals_batch(spark):
                   for r in C.history(C.clean_changes(allrows)).collect())
     assert got == want
     assert [g for g in got if g[0] == 1][-1][3] is not None   # key 1 ends with the delete
+
+
+def test_streaming_rate_alerts_keep_state_between_batches(spark):
+    from loomwork.plans.sensors import rate_alerts
+
+    root = tempfile.mkdtemp(prefix="loomwork-rate-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "alerts")
+    base = dt.datetime(2022, 3, 1)
+    schema = "id string, timestamp timestamp, value double, properties map<string,string>, received_at timestamp"
+    values = [20.0, 20.0, 45.0, 44.0, 44.0, float("nan"), 10.0, 10.5, None, 80.0, 81.0, 81.0]
+    rows = [("s1", base + dt.timedelta(minutes=5 * i), v, None, base + dt.timedelta(minutes=5 * i, seconds=3))
+            for i, v in enumerate(values)]
+    for part in (rows[:4], rows[4:8], rows[8:]):
+        _drop(spark, part, schema, landing)
+    SS.run_sensor_rate_alerts(spark, landing, out, os.path.join(root, "_ckpt"), spike=0.01)
+    got = sorted((r.timestamp, r.severity) for r in spark.read.parquet(out).collect())
+    batch = spark.createDataFrame(rows, schema).filter("value IS NOT NULL AND NOT isnan(value)")
+    want = sorted((r.timestamp, r.severity) for r in rate_alerts(batch, spike=0.01).collect())
+    assert got == want and len(want) > 0
