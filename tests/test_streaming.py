@@ -11,6 +11,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from loomwork.plans import customers as C
 from loomwork.streaming import changes as SX
 from loomwork.streaming import clicks as SC
@@ -134,3 +136,29 @@ def test_streaming_rate_alerts_keep_state_between_batches(spark):
     batch = spark.createDataFrame(rows, schema).filter("value IS NOT NULL AND NOT isnan(value)")
     want = sorted((r.timestamp, r.severity) for r in rate_alerts(batch, spike=0.01).collect())
     assert got == want and len(want) > 0
+
+
+def test_streaming_sessions_emit_closed_sessions(spark):
+    from loomwork.operators.timeseries import sessionize
+
+    root = tempfile.mkdtemp(prefix="loomwork-sess-")
+    landing = os.path.join(root, "landing")
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp bigint"
+    start = 1_646_092_800_000_000  # 2022-03-01 00:00 UTC in microseconds
+    minutes = {"U1": [0, 10, 40, 41, 100, 300], "U2": [5, 36, 66, 200, 600]}
+    events = sorted((start + m * 60_000_000, u) for u, ms in minutes.items() for m in ms)
+    rows = [(_b64(u), _b64(json.dumps({"user_id": u, "event_name": "view", "event_timestamp": t})), "clickstream",
+             0, i, t // 1000) for i, (t, u) in enumerate(events)]
+    for part in (rows[:4], rows[4:8], rows[8:]):
+        _drop(spark, part, schema, landing)
+    out = os.path.join(root, "sessions")
+    SC.run_click_sessions(spark, landing, out, os.path.join(root, "_ckpt"), delay="1 hour")
+    got = {(r.user_id, r.session_start, r.session_end, r.event_count) for r in spark.read.parquet(out).collect()}
+    ev = spark.createDataFrame([(u, dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=t)) for t, u in events], "user_id string, t timestamp")
+    s = sessionize(ev, "user_id", "t", 1800).groupBy("user_id", "session_index").agg(
+        F.min("t").alias("a"), F.max("t").alias("b"), F.count(F.lit(1)).alias("n"))
+    batch = {(r.user_id, r.a, r.b, r.n) for r in s.collect()}
+    watermark = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=events[-1][0]) - dt.timedelta(hours=1)
+    closed = {x for x in batch if x[2] + dt.timedelta(minutes=30) <= watermark}
+    assert got <= batch
+    assert closed <= got and len(closed) >= 4
