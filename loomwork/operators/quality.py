@@ -221,3 +221,9 @@ def pattern_matches(df: DataFrame, table_name: str, patterns: dict[str, str]) ->
     return long.filter("matches > 0").select(
         F.lit(table_name).alias("table_name"), "column_name", "pii_type", F.col("matches").cast("bigint")
     )
+
+
+def write_rule_counts(spark, counts: dict[str, int], path: str) -> None:
+    """Keep a run's rule counts (rows checked and rows breaking each rule) as a table."""
+    rows = [(name, int(value)) for name, value in counts.items()]
+    spark.createDataFrame(rows, "rule string, rows bigint").write.mode("overwrite").parquet(path)

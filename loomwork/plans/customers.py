@@ -104,6 +104,7 @@ def run_customers_pipeline(spark: SparkSession, landing: str, root: str) -> dict
     )
     bronze = spark.read.parquet(bronze_path)
     cleaned, counts = Q.apply_expectations(bronze, customer_rules())
+    Q.write_rule_counts(spark, counts, os.path.join(root, "cleaned_rule_counts"))
     cleaned_path = os.path.join(root, "cleaned")
     cleaned.write.mode("overwrite").parquet(cleaned_path)
     history_path = os.path.join(root, "history")
@@ -320,6 +321,10 @@ EMP_ATTRS = ["FirstName", "Country", "Department", "Salary", "HireDate"]
 def employees_scd1(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the employee loads in order, keeping the current table after each.
 
+    Each load's cleaned rows are written as a table, and a metrics table
+    records per load the rows read, rows dropped for a NULL EmployeeID and
+    rows warned for a country other than US or GR.
+
     The state keeps deletes as tombstones with their ProcessDate, so a change
     that arrives in a later load but is sequenced earlier can never revive a
     deleted employee; the published table leaves tombstones out.
@@ -338,8 +343,10 @@ def employees_scd1(spark: SparkSession, data_dir: str, root: str | None = None)
     for i, load in enumerate(loads):
         batch = raw.filter(F.col("__load") == load).withColumn("Country", F.upper("Country"))
         cleaned, counts = Q.apply_expectations(batch, rules)
-        metrics.append((load, counts["valid_id"], counts["valid_country"]))
-        incoming = cleaned.select("EmployeeID", "ProcessDate", "Operation", *EMP_ATTRS)
+        metrics.append((load, counts["__rows"], counts["valid_id"], counts["valid_country"]))
+        cleaned_path = os.path.join(root, "cleaned", f"load={load}")
+        cleaned.drop("__load").write.mode("overwrite").parquet(cleaned_path)
+        incoming = spark.read.parquet(cleaned_path).select("EmployeeID", "ProcessDate", "Operation", *EMP_ATTRS)
         if state_path is not None:
             incoming = spark.read.parquet(state_path).unionByName(incoming)
         best = incoming.groupBy("EmployeeID").agg(
@@ -353,6 +360,9 @@ def employees_scd1(spark: SparkSession, data_dir: str, root: str | None = None)
         state.write.mode("overwrite").parquet(state_path)
         current = spark.read.parquet(state_path).filter(~rule_holds(F.col("Operation") == "delete"))
         current.drop("Operation").write.mode("overwrite").parquet(os.path.join(root, f"current_{i:04d}"))
+    spark.createDataFrame(
+        metrics, "load string, rows bigint, dropped_null_id bigint, warned_country bigint"
+    ).write.mode("overwrite").parquet(os.path.join(root, "load_metrics"))
     out = spark.read.parquet(os.path.join(root, f"current_{len(loads) - 1:04d}"))
     return out.select("EmployeeID", *EMP_ATTRS, "ProcessDate")
 

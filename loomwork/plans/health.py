@@ -66,6 +66,7 @@ def run_health_pipeline(spark: SparkSession, landing: str, root: str) -> dict:
         Q.Rule("valid_date", F.col("date").isNotNull(), Q.FAIL),
     ]
     checked, counts = Q.apply_expectations(bronze, rules)
+    Q.write_rule_counts(spark, counts, os.path.join(root, "bronze_rule_counts"))
     silver_path = os.path.join(root, "silver")
     silver(checked).write.mode("overwrite").parquet(silver_path)
     silver_rows = spark.read.parquet(silver_path).count()

@@ -119,6 +119,7 @@ def run_orders_medallion(spark: SparkSession, landing: str, root: str) -> dict:
         "notifications",
     )
     silver, counts = Q.apply_expectations(candidates, _order_rules())
+    Q.write_rule_counts(spark, counts, os.path.join(root, "silver_rule_counts"))
     silver_path = os.path.join(root, "silver")
     silver.write.mode("overwrite").parquet(silver_path)
     gold = (
@@ -186,6 +187,7 @@ def order_full_info(spark: SparkSession, data_dir: str, root: str | None = None)
         Q.Rule("valid_date", _after_valid(F.col("order_status_timestamp")), Q.DROP),
     ]
     status, counts = Q.apply_expectations(parsed, rules)
+    Q.write_rule_counts(spark, counts, os.path.join(root, "silver_status_rule_counts"))
     status_path = os.path.join(root, "silver_status")
     status.write.mode("overwrite").parquet(status_path)
     orders = silver_orders(table(spark, data_dir, "raw_orders")).select("order_id", "order_timestamp")
