@@ -139,3 +139,13 @@ def test_odd_rows(spark, odd_dir, query, sql):
             query(spark, odd_dir).count()
         return
     assert_same(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_current_customers_are_open_history_versions(spark, sf_small):
+    df = customers.customers_current(spark, sf_small)
+    assert df.filter("updated_at IS NULL").count() == 0
+    sql = (
+        "SELECT customer_id, name, email, address, city, state, zip_code, timestamp_datetime, __START_AT "
+        f"FROM ({customers.CUSTOMERS_HISTORY_SQL}) WHERE __END_AT IS NULL"
+    )
+    assert_same(df.drop("updated_at"), sql, sf_small)
