@@ -7,7 +7,6 @@ takes a fresh sub-folder, so a job never overwrites a path that is being read.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,34 +23,34 @@ _UTC_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on: UTC session time and AQE."""
     for key, value in _UTC_SETTINGS.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session, as a path that Spark can read.
 
     On a cluster it must be configured (``spark.checkpoint.dir``).  A local
-    session without one gets a fresh folder, registered as its checkpoint dir.
+    session without one gets a fresh folder, registered once as its checkpoint
+    folder; a folder that is already registered is never changed.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="loomwork-")
-    sc.setCheckpointDir(root)
-    root = sc.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+            root = tempfile.mkdtemp(prefix="loomwork-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
-    path = os.path.join(checkpoint_root(spark), "jobs", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/jobs/{job}-{uuid.uuid4().hex[:12]}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
     return path
