@@ -149,7 +149,9 @@ def _packed(number: int) -> bytes:
     return number.to_bytes(4, "little")
 
 
-_codec = lru_cache(maxsize=2)(PieceCodec)
+@lru_cache(maxsize=2)
+def _codec(model_file: str) -> PieceCodec:
+    return PieceCodec(model_file)
 
 
 def piece_codes(text: Column, model_file: str) -> Column:
