@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from loomwork.functions.udfs import ship_package
 from loomwork.llm.buffers import arrow_udf
 from loomwork.operators.components import connected_components
+from loomwork.session import work_dir
 from loomwork.sources.tables import table
 
 SHINGLE_WORDS = 3
@@ -206,6 +207,23 @@ def near_duplicate_groups(
     return named.join(least, "component").select("fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the least key of each near-duplicate group, with all their columns.
+
+    Rows without a key stay only if no linked row has one; of rows with the same key, one
+    stays.  The rows are written once with their fingerprints, so that each has a number
+    of its own.
+    """
+    path = work_dir(docs.sparkSession, "near_duplicates") + "/marked"
+    place = F.struct(docs[key].isNull(), docs[key], F.monotonically_increasing_id())
+    docs.select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("row"), fingerprints(docs[text]).alias("fingerprint"), place.alias("place")
+    ).write.parquet(path)
+    marked = docs.sparkSession.read.parquet(path)
+    groups = near_duplicate_groups(marked, "fingerprint", "place")
+    return marked.join(groups, "fingerprint").where("place = component_id").select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of every document: doc_id, fingerprint (16 hex digits), component_id.
 

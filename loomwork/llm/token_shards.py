@@ -29,7 +29,7 @@ from loomwork.sources.tables import table
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SHARD_TOKENS = 1 << 22
-CACHE_WORDS = 300_000
+CACHE_WORDS = 200_000
 _BLOCK = 1 << 15
 _HEAD = struct.Struct("<8sQQBQ")
 _MAGIC = b"wavelet1"
