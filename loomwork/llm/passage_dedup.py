@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.functions.udfs import ship_package
-from loomwork.llm.buffers import arrow_udf, row_slices, utf8, window_hashes, word_bounds, word_hashes
+from loomwork.llm.buffers import arrow_udf, prepare_workers, row_slices, utf8, window_hashes, word_bounds, word_hashes
 from loomwork.sources.tables import table
 
 WINDOW_WORDS = 20
-ANCHOR_WORDS = 10
+ANCHOR_WORDS = 7
 
 
 def _sliced_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -109,45 +108,36 @@ def _window_rows(window: int):
     return rows
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """``key, starts``: word positions where a window begins that also starts earlier in the corpus.
-
-    ``docs`` has the columns ``key`` (a number that orders the documents) and ``text``.
-    Windows are equal if their 64-bit hashes are; two different ones agree by chance about
-    once in 10 million windows at 100 TB of text, and practically never below 1 TB.
-    """
-    ship_package()
+def repeat_candidates(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+    """``key, ranges``: the word positions, by first and last, where a window begins that may repeat."""
+    prepare_workers()
     repeated = (
         docs.select("text").mapInArrow(_anchor_rows(window, anchor, False), "anchor long")
         .groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     )
-    ranges = (
-        docs.mapInArrow(_anchor_rows(window, anchor, True), "anchor long, key long, first int, last int")
-        .join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    )
-    windows = docs.join(ranges, "key", "left").select("key", "text", "ranges").mapInArrow(
-        _window_rows(window), "window long, key long, start int"
-    )
-    place = F.struct("key", "start")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(earliest.drop("n"), "window").where(place > F.col("earliest"))
-    return later.groupBy("key").agg(F.collect_list("start").alias("starts"))
+    places = docs.mapInArrow(_anchor_rows(window, anchor, True), "anchor long, key long, first int, last int")
+    return places.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
 
 def _cut(window: int):
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, ranges: pa.Array, firsts: pa.Array) -> pa.Array:
         rows = []
-        for text, own in zip(texts, starts):
+        for text, own, kept in zip(texts, ranges, firsts):
             words = (text.as_py() or "").encode("utf-8").split()
-            gone = np.zeros(len(words) + 1, dtype=np.int32)
             if own.is_valid:
-                at = own.values.to_numpy()
+                again = np.zeros(len(words) + 1, dtype=bool)
+                for place in own.as_py():
+                    again[place["first"] : place["last"] + 1] = True
+                if kept.is_valid:
+                    again[kept.values.to_numpy()] = False
+                at = np.flatnonzero(again)
+                gone = np.zeros(len(words) + 1, dtype=np.int32)
                 np.add.at(gone, at, 1)
                 np.add.at(gone, at + window, -1)
-                kept = np.flatnonzero(np.cumsum(gone[:-1]) == 0)
-                rows.append((len(words), len(words) - len(kept), b" ".join([words[k] for k in kept.tolist()])))
+                left = np.flatnonzero(np.cumsum(gone[:-1]) == 0).tolist()
             else:
-                rows.append((len(words), 0, b" ".join(words)))
+                left = range(len(words))
+            rows.append((len(words), len(words) - len(left), b" ".join([words[k] for k in left])))
         n_words, n_removed, kept = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
@@ -164,11 +154,23 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     The first copy of a passage stays whole: the one with the least key, then the least
     position.  Keys must be whole numbers and differ; a NULL text has no words, and a row
     without a key neither loses words nor makes others lose theirs.
+
+    Windows are equal if their 64-bit hashes are; two different ones agree by chance about
+    once in 10 million windows at 100 TB of text, and practically never below 1 TB.  Each
+    hash is reduced to its first place before it is shuffled, so a passage found in every
+    document costs no more than others; whatever may repeat and isn't a first place goes.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    found = rows.join(repeated_windows(rows, window), "key", "left")
+    marked = rows.join(repeat_candidates(rows.where("key IS NOT NULL"), window), "key", "left")
+    firsts = (
+        marked.select("key", "text", "ranges").mapInArrow(_window_rows(window), "window long, key long, start int")
+        .groupBy("window").agg(F.min(F.struct("key", "start")).alias("place"))
+        .groupBy("place.key").agg(F.collect_list("place.start").alias("firsts"))
+    )
     cut = arrow_udf(_cut(window), "struct<n_words: long, n_removed: long, kept: string>")
-    return found.select(F.col("key").alias(key), cut("text", "starts").alias("cut")).select(key, "cut.*")
+    return marked.join(firsts, "key", "left").select(
+        F.col("key").alias(key), cut("text", "ranges", "firsts").alias("cut")
+    ).select(key, "cut.*")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
