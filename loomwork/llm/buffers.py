@@ -11,11 +11,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.functions.udfs import ship_package
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1000
 #: Space and the control characters from tab to carriage return end a word.
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -24,9 +26,17 @@ _WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
+def prepare_workers() -> None:
+    """Ship this package to the workers and bound the rows of an Arrow batch, as texts can be long."""
+    ship_package()
+    spark = SparkSession.getActiveSession()
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) != BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def arrow_udf(fn: Callable[..., pa.Array], return_type: str):
     """A column function over Arrow arrays whose code ships with this package."""
-    ship_package()
+    prepare_workers()
     return F.arrow_udf(fn, return_type)
 
 

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.functions.udfs import ship_package
-from loomwork.llm.buffers import arrow_udf, row_slices, utf8
+from loomwork.llm.buffers import arrow_udf, prepare_workers, row_slices, utf8
 from loomwork.sources.tables import table
 
 BUCKETS = 1 << 15
@@ -163,7 +162,7 @@ def fit_languages(
     chosen = F.lit(False)
     for name, n in sizes.items():
         chosen |= (F.col("lang") == name) & (draw < int(1_000_000 * min(1.0, train_docs / n)))
-    ship_package()
+    prepare_workers()
     counted = (
         rows.where(chosen).select("lang", "text").mapInArrow(_count_trigrams, "lang string, bucket int, n long")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.functions.udfs import ship_package
-from loomwork.llm.buffers import arrow_udf, utf8
+from loomwork.llm.buffers import arrow_udf, prepare_workers, utf8
 from loomwork.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -236,7 +235,7 @@ def fit_segment_model(docs: DataFrame, text: str = "text", train_windows: int =
             found = [t[a:b] for t in batch.column(0).to_pylist() for a, b in cue_windows(t)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["window"])
 
-    ship_package()
+    prepare_workers()
     cued = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
     chosen = cued.mapInArrow(windows, "window string").where("length(window) <= 400").orderBy(F.xxhash64("window"), "window")
     return train_segment_model([row[0] for row in chosen.limit(train_windows).collect()])

@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.functions.udfs import ship_package
-from loomwork.llm.buffers import arrow_udf, row_slices, utf8, word_bounds
+from loomwork.llm.buffers import arrow_udf, prepare_workers, row_slices, utf8, word_bounds
 from loomwork.sources.tables import table
 
 MIN_LENGTH = 16
@@ -109,7 +108,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def letter_model(texts: DataFrame) -> np.ndarray:
     """Natural logarithm of the chance of each character after each other one, over all rows of the column ``text``."""
-    ship_package()
+    prepare_workers()
     counted = texts.select("text").mapInArrow(_count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
     pairs = np.full((_OTHER + 1, _OTHER + 1), 0.1)
     for row in counted:
@@ -199,7 +198,7 @@ def fit_secret_scanner(docs: DataFrame, text: str = "text", share: float = FALSE
     """Learn letter sequences and limits from all texts of a table."""
     texts = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
     scanner = SecretScanner(letter_model(texts))
-    ship_package()
+    prepare_workers()
     counts = texts.mapInArrow(scanner.evidence, "band int, bits int").groupBy("band", "bits").count().collect()
     return SecretScanner(scanner.model, discovery_limits([tuple(row) for row in counts], share))
 

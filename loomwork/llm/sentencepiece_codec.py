@@ -26,7 +26,7 @@ from loomwork.sources.tables import table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: A worker remembers the encoding of its last so many different words, and of as many before them.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 120_000
 
 
 class PieceCodec(dict):

@@ -22,8 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.functions.udfs import ship_package
-from loomwork.llm.buffers import arrow_udf
+from loomwork.llm.buffers import arrow_udf, prepare_workers
 from loomwork.operators.components import connected_components
 from loomwork.session import work_dir
 from loomwork.sources.tables import table
@@ -185,7 +184,7 @@ def linked_fingerprints(distinct: DataFrame, radius: int = MAX_BITS, tile: int =
         .groupBy("mask", "pattern", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
         .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
     )
-    ship_package()
+    prepare_workers()
     return tiles.mapInArrow(_link_nodes(radius), "a long, b long")
 
 

@@ -22,25 +22,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loomwork.functions.udfs import ship_package
+from loomwork.llm.buffers import prepare_workers
 from loomwork.session import work_dir
 from loomwork.sources.tables import table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SHARD_TOKENS = 1 << 22
-CACHE_WORDS = 200_000
+CACHE_WORDS = 150_000
 _BLOCK = 1 << 15
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _HEAD = struct.Struct("<8sQQBQ")
 _MAGIC = b"wavelet1"
 _SHARD = "part int, place int, n_tokens long, shard binary"
 
 
+def _body(word: bytes) -> bytes:
+    """A word without its final punctuation marks, if these follow an ASCII letter."""
+    body = word.rstrip(_MARKS)
+    return body if body[-1:].isalpha() and b"<|" not in word else word
+
+
 class WordTokenizer(dict):
     """Token ids by the tokenizers library; as a dict, it maps each word seen to its packed 16-bit ids.
 
-    The tokenizer drops white space and never joins what stands on both sides of it, so
-    the ids of a text are those of its words.
+    The tokenizer ignores case and drops white space, and never joins what stands on both
+    sides of a space, or an ASCII letter with a punctuation mark after it.  So the ids of a
+    text are those of its words, and a word's are those of its body and its final marks.
+    Its special tokens, which begin with ``<|``, are left whole and in their own case.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -54,13 +63,37 @@ class WordTokenizer(dict):
             self.clear()
         found = self.older.get(word)
         if found is None:
-            ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-            found = struct.pack(f"<{len(ids)}H", *ids)
+            body = _body(word)
+            if body != word:
+                found = self[body] + self[word[len(body) :]]
+            else:
+                ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+                found = struct.pack(f"<{len(ids)}H", *ids)
         self[word] = found
         return found
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode("utf-8").split()))
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words in one call, each followed by an exclamation mark that none of them holds."""
+        new = [b for b in set(map(_body, words)) if b"!" not in b and b"<|" not in b and b not in self and b not in self.older]
+        if not new:
+            return
+        if len(self) + len(new) > CACHE_WORDS:
+            self.older = dict(self)
+            self.clear()
+        text = b" ! ".join([*new, b""]).decode("utf-8")
+        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2")
+        mark = self.tokenizer.encode("!", add_special_tokens=False).ids[0]
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(new, np.flatnonzero(ids == mark).tolist(), strict=True):
+            self[word] = packed[2 * start : 2 * end]
+            start = end + 1
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text; NULL is empty."""
+        raw = [(text or "").encode("utf-8") for text in texts]
+        rows = [(text if b"<|" in text else text.lower()).split() for text in raw]
+        self._learn({word for row in rows for word in row if word not in self})
+        return [b"".join(map(self.__getitem__, row)) for row in rows]
 
 
 @lru_cache(maxsize=2)
@@ -197,8 +230,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, key: str
             )
 
         for batch in batches:
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(tokenizer.encode(value.as_py()) + end)
+            for doc, own in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
+                ids.append(own + end)
                 keys.append(doc)
                 counts.append(len(ids[-1]) // 2)
                 size += counts[-1]
@@ -208,7 +241,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, key: str
         if keys:
             yield close()
 
-    ship_package()
+    prepare_workers()
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     rows = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
     rows.mapInArrow(pack, _SHARD).write.option("maxRecordsPerFile", 1).option("compression", "none").parquet(path)
@@ -234,7 +267,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                         names=["doc_id", "start", "n_tokens", "ids"],
                     )
 
-    ship_package()
+    prepare_workers()
     shards = spark.read.parquet(path)
     order = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
     firsts = shards.select("part", "place", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("first"))

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.functions.udfs import ship_package
-from loomwork.llm.buffers import arrow_udf, mixed
+from loomwork.llm.buffers import arrow_udf, mixed, prepare_workers
 from loomwork.sources.tables import table
 
 ALLOW, BLOCK = "allow", "block"
@@ -154,7 +153,7 @@ def build_cascades(spark: SparkSession, keys: DataFrame, rules: Sequence[tuple[s
                     names=["kind", "a", "b"],
                 )
 
-    ship_package()
+    prepare_workers()
     wrong = keys.select(_hashed(F.col("keys"))).mapInArrow(mistakes, "kind string, a long, b long").distinct().toPandas()
     for kind, cascade in cascades.items():
         cascade.add_mistakes(wrong.loc[wrong["kind"] == kind, ["a", "b"]].to_numpy(np.int64).view(np.uint64))
