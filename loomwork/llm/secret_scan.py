@@ -110,10 +110,12 @@ def letter_model(texts: DataFrame) -> np.ndarray:
     """Natural logarithm of the chance of each character after each other one, over all rows of the column ``text``."""
     prepare_workers()
     counted = texts.select("text").mapInArrow(_count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    pairs = np.full((_OTHER + 1, _OTHER + 1), 0.1)
+    pairs = np.zeros((_OTHER + 1, _OTHER + 1))
     for row in counted:
-        pairs[divmod(row["pair"], _OTHER + 1)] += row["n"]
-    return np.log(pairs / pairs.sum(1, keepdims=True)).astype(np.float32)
+        pairs[divmod(row["pair"], _OTHER + 1)] = row["n"]
+    # Pairs seen rarely lean on how common the second character is, so that no string explains itself.
+    single = (pairs.sum(0) + 0.1) / (pairs.sum() + 0.1 * len(pairs))
+    return np.log((pairs + 100 * single) / (pairs.sum(1, keepdims=True) + 100)).astype(np.float32)
 
 
 class SecretScanner:
