@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Timestamp text accepted by the order feeds: date, 'T' or blank, time,
 # optional fraction, optional 'Z'.  Anything else ('', 'n/a', '03/14/2022 10:00')
 # is not a valid timestamp.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
 
 # Email rule of the customer change feed, applied as written (case-sensitive,
 # no trimming).

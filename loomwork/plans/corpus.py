@@ -420,7 +420,7 @@ def _decode(m: re.Match) -> str:
         return _NAMED[name]
     try:
         code = int(name[2:], 16) if name[1] in "xX" else int(name[1:])
-        return chr(code)
+        return "\ufffd" if 0xD800 <= code <= 0xDFFF else chr(code)
     except (ValueError, OverflowError):
         return m.group(0)
 

@@ -18,6 +18,7 @@ from loomwork.functions.columns import age_group, cholesterol_group
 from loomwork.operators import features as FT
 from loomwork.operators import quality as Q
 from loomwork.sources.files import load_new_files
+from loomwork.session import work_dir
 from loomwork.sources.tables import table
 
 MEASURES = ["HighCholest", "HighBP", "BMI", "Age", "Education", "income"]
@@ -78,9 +79,11 @@ def run_health_pipeline(spark: SparkSession, landing: str, root: str) -> dict:
 
 
 def health_layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records against the labelled silver layer, by counts and multiset differences."""
+    """Raw records against the labelled silver layer as written, by counts and multiset differences."""
     raw = records(spark, data_dir)
-    return Q.reconcile(raw, silver(raw), RECORD_COLUMNS)
+    path = f"{work_dir(spark, 'health_layer_reconcile')}/silver"
+    silver(raw).write.parquet(path)
+    return Q.reconcile(raw, spark.read.parquet(path), RECORD_COLUMNS)
 
 
 def health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +272,8 @@ def health_impute_regression(spark: SparkSession, data_dir: str, rounds: int = 1
 
     Start from the column means; each round refits each column on the
     others (least squares without intercept, from one aggregation of the
-    cross products) over all rows and replaces the values that were missing.
+    cross products) over the rows where it was observed and replaces the values
+    that were missing.
     Each round is checkpointed to keep the plan short.
     """
     cols = ["BMI", "Age", "income"]
@@ -282,9 +286,10 @@ def health_impute_regression(spark: SparkSession, data_dir: str, rounds: int = 1
     for _ in range(rounds):
         for target in cols:
             others = [c for c in cols if c != target]
-            aggs = {f"xx{i}{j}": F.sum(F.col(a) * F.col(b)) for i, a in enumerate(others)
+            observed = ~F.col(f"__miss_{target}")
+            aggs = {f"xx{i}{j}": F.sum(F.when(observed, F.col(a) * F.col(b))) for i, a in enumerate(others)
                     for j, b in enumerate(others)}
-            aggs.update({f"xy{i}": F.sum(F.col(a) * F.col(target)) for i, a in enumerate(others)})
+            aggs.update({f"xy{i}": F.sum(F.when(observed, F.col(a) * F.col(target))) for i, a in enumerate(others)})
             s = FT.stats_row(work, aggs)
             xtx = [[s[f"xx{i}{j}"] or 0.0 for j in range(2)] for i in range(2)]
             xty = [s[f"xy{i}"] or 0.0 for i in range(2)]

@@ -20,10 +20,10 @@ from loomwork.functions.udfs import vectorized
 from loomwork.sources.tables import table
 
 # A price is valid when its whole text matches this pattern.
-PRICE = r"^-?[0-9]+(\.[0-9]+)?$"
+PRICE = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # An amount that lost its quoting: optional '$', thousands groups, optional decimals.
-AMOUNT = re.compile(r"^\$?[0-9]{1,3}(,[0-9]{3})*(\.[0-9]+)?$|^\$?[0-9]+(\.[0-9]+)?$")
+AMOUNT = re.compile(r"\$?[0-9]{1,3}(,[0-9]{3})*(\.[0-9]+)?|\$?[0-9]+(\.[0-9]+)?")
 
 FIELDS_SCHEMA = "array<struct<text:string,quoted:boolean>>"
 
@@ -145,7 +145,7 @@ def _repair(fields: list[dict]) -> dict | None:
             if any(f["quoted"] for f in span):
                 continue
             text = ",".join(f["text"] for f in span)
-            if AMOUNT.match(text):
+            if AMOUNT.fullmatch(text):
                 name = ",".join(f["text"] for f in fields[1:start])
                 return {"name": name, "price": float(text.replace("$", "").replace(",", ""))}
     return None

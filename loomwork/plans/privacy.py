@@ -11,10 +11,10 @@ from loomwork.sources.tables import table
 
 # Whole-value patterns of personal data (case-sensitive, no trimming).
 PII_PATTERNS = {
-    "email": r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$",
-    "phone": r"^[0-9]{3}-[0-9]{3}-[0-9]{4}$",
-    "ssn": r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
-    "credit_card": r"^[0-9]{4}[\s-]?[0-9]{4}[\s-]?[0-9]{4}[\s-]?[0-9]{4}$",
+    "email": r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z",
+    "phone": r"^[0-9]{3}-[0-9]{3}-[0-9]{4}\z",
+    "ssn": r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z",
+    "credit_card": r"^[0-9]{4}[\s-]?[0-9]{4}[\s-]?[0-9]{4}[\s-]?[0-9]{4}\z",
 }
 
 SCANNED_TABLES = ["customer_cdc", "health_records"]

@@ -10,7 +10,6 @@ zero rows.  The parquet sink commits each micro-batch atomically through its
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +64,3 @@ def load_new_files(
     if query.exception() is not None:
         raise query.exception()
     return int(sum(p.get("numInputRows", 0) for p in query.recentProgress))
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a parquet table written by the jobs; an absent table is empty."""
-    if os.path.isdir(path) or "://" in path:
-        return spark.read.parquet(path)
-    if schema is None:
-        raise FileNotFoundError(path)
-    return spark.createDataFrame([], schema)

@@ -6,11 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loomwork.session import configure
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
 
     Parquet keeps the scan columnar: later column pruning and filters reach
-    the reader as ``ReadSchema`` and ``PushedFilters``.
+    the reader as ``ReadSchema`` and ``PushedFilters``.  Every job reads its inputs
+    here, so here the session gets the settings that all jobs rely on.
     """
+    configure(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

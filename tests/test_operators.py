@@ -206,3 +206,31 @@ def test_row_chunks_keep_whole_windows(spark):
     got = ch.select("k", "t", "__ctx", F.sum("v").over(w).alias("s")).filter(~F.col("__ctx")).collect()
     assert len(got) == len(rows)
     assert all(want[(r.k, r.t)] == r.s for r in got)
+
+
+def test_entities_of_half_characters_and_text_ends(spark):
+    from loomwork.functions.columns import parse_utc_timestamp
+    from loomwork.plans.corpus import decode_entities
+
+    row = spark.createDataFrame([("a&#xD800;b&#65;", "2022-01-01 00:00:00\n")], "t string, at string")
+    decoded, time = row.select(decode_entities("t"), parse_utc_timestamp("at")).first()
+    assert decoded == "a\ufffdbA" and time is None
+
+
+def test_many_work_folders_in_one_session(spark):
+    from loomwork.session import checkpoint_root, work_dir
+
+    root = checkpoint_root(spark)
+    paths = {work_dir(spark, "many") for _ in range(300)}
+    assert len(paths) == 300 and checkpoint_root(spark) == root
+
+
+def test_regression_imputation_is_exact_on_linear_data(spark, tmp_path, monkeypatch):
+    from loomwork.plans import health
+
+    # income = 100 BMI + 50 Age, missing in every other made-up record
+    rows = [(k, 20.0 + k % 7, 30.0 + k % 11, None if k % 2 else 100 * (20.0 + k % 7) + 50 * (30.0 + k % 11)) for k in range(200)]
+    frame = spark.createDataFrame(rows, "ID long, BMI double, Age double, income double")
+    monkeypatch.setattr(health, "records", lambda *_: frame)
+    for row in health.health_impute_regression(spark, str(tmp_path), rounds=1).collect():
+        assert abs(row["income"] - (100 * row["BMI"] + 50 * row["Age"])) < 1e-6
