@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,71 +30,83 @@ from loomwork.sources.tables import table
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SHARD_TOKENS = 1 << 22
-CACHE_WORDS = 150_000
+#: A worker forgets its words when it has seen so many different ones.
+CACHE_WORDS = 1_000_000
 _BLOCK = 1 << 15
-_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_MARK = r"([a-z])([!-/:-@\[-`{-~])"
+_WHOLE = r"<\||[A-Z]\p{M}"
+_ONE_KIND = r"^(?:\p{L}+|[^\p{Z}\p{C}\p{L}\p{N}']+|\p{N})$"
 _HEAD = struct.Struct("<8sQQBQ")
 _MAGIC = b"wavelet1"
 _SHARD = "part int, place int, n_tokens long, shard binary"
 
 
-def _body(word: bytes) -> bytes:
-    """A word without its final punctuation marks, if these follow an ASCII letter."""
-    body = word.rstrip(_MARKS)
-    return body if body[-1:].isalpha() and b"<|" not in word else word
+class WordTokenizer:
+    """Token ids by the tokenizers library, which encodes each different word only once.
 
-
-class WordTokenizer(dict):
-    """Token ids by the tokenizers library; as a dict, it maps each word seen to its packed 16-bit ids.
-
-    The tokenizer ignores case and drops white space, and never joins what stands on both
-    sides of a space, or an ASCII letter with a punctuation mark after it.  So the ids of a
-    text are those of its words, and a word's are those of its body and its final marks.
-    Its special tokens, which begin with ``<|``, are left whole and in their own case.
+    The tokenizer ignores case, drops white space and never joins what stands on both sides
+    of a space, or a letter with a punctuation mark after it.  So the ids of a text are those
+    of its words.  Words seen are kept in columns: their texts, and where the ids of each
+    begin.  Texts that may hold special tokens, or capitals with a combining accent (which
+    can have no lower-case form of their own), are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
+        # Tasks already share the cores.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.older: dict[bytes, bytes] = {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.older = dict(self)
-            self.clear()
-        found = self.older.get(word)
-        if found is None:
-            body = _body(word)
-            if body != word:
-                found = self[body] + self[word[len(body) :]]
+        size = self.tokenizer.get_vocab_size()
+        self.kind = np.min_scalar_type(size)
+        self.last = np.array([(self.tokenizer.id_to_token(k) or "").endswith("</w>") for k in range(size)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.starts, self.ids = pa.array([""]), np.zeros(2, np.int64), np.zeros(0, self.kind)
+
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words; those of one kind of character go to the library many at a time."""
+        plain = pc.match_substring_regex(words, _ONE_KIND)
+        together, apart = words.filter(plain).to_pylist(), words.filter(pc.invert(plain)).to_pylist()
+        groups = [together[k : k + 500] for k in range(0, len(together), 500)]
+        order, ids, sizes = [], [], []
+        for group, found in zip(groups, self._library([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self.last[found]) + 1
+            if len(ends) == len(group):
+                order += group
+                ids.append(found)
+                sizes.append(np.diff(ends, prepend=0))
             else:
-                ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-                found = struct.pack(f"<{len(ids)}H", *ids)
-        self[word] = found
-        return found
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words in one call, each followed by an exclamation mark that none of them holds."""
-        new = [b for b in set(map(_body, words)) if b"!" not in b and b"<|" not in b and b not in self and b not in self.older]
-        if not new:
-            return
-        if len(self) + len(new) > CACHE_WORDS:
-            self.older = dict(self)
-            self.clear()
-        text = b" ! ".join([*new, b""]).decode("utf-8")
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2")
-        mark = self.tokenizer.encode("!", add_special_tokens=False).ids[0]
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(new, np.flatnonzero(ids == mark).tolist(), strict=True):
-            self[word] = packed[2 * start : 2 * end]
-            start = end + 1
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The packed ids of each text; NULL is empty."""
-        raw = [(text or "").encode("utf-8") for text in texts]
-        rows = [(text if b"<|" in text else text.lower()).split() for text in raw]
-        self._learn({word for row in rows for word in row if word not in self})
-        return [b"".join(map(self.__getitem__, row)) for row in rows]
+                apart += group
+        found = self._library(apart)
+        sizes.append(np.array([len(f) for f in found], np.int64))
+        self.words = pa.concat_arrays([self.words, pa.array(order + apart, pa.string())])
+        self.ids = np.concatenate([self.ids, *ids, *found])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; NULL is empty."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, _WHOLE)
+        parted = pc.replace_substring_regex(pc.ascii_lower(pc.if_else(whole, "", texts)), _MARK, r"\1 \2")
+        rows = pc.ascii_split_whitespace(parted)
+        words = rows.flatten().dictionary_encode()
+        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self.words)))
+        if len(new):
+            if len(self.words) + len(new) > CACHE_WORDS:
+                self._forget()
+                new = words.dictionary.filter(pc.not_equal(words.dictionary, ""))
+            self._learn(new)
+        places = pc.index_in(words.dictionary, self.words).to_numpy()[words.indices.to_numpy()]
+        sizes = self.starts[places + 1] - self.starts[places]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.repeat(self.starts[places] - ends[:-1], sizes) + np.arange(ends[-1])]
+        out = np.split(ids, ends[rows.offsets.to_numpy()[1:-1]]) if len(texts) else []
+        for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+            out[k] = self._library([texts[k].as_py()])[0]
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -219,21 +232,21 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, key: str
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, place = _tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
-        end = struct.pack("<H", end_id)
+        end = np.array([end_id], tokenizer.kind)
         keys, counts, ids, size = [], [], [], 0
 
         def close() -> pa.RecordBatch:
-            shard = pack_shard(keys, counts, np.frombuffer(b"".join(ids), "<u2"))
+            shard = pack_shard(keys, counts, np.concatenate(ids))
             return pa.RecordBatch.from_pylist(
                 [{"part": part, "place": place, "n_tokens": size, "shard": shard}],
                 pa.schema([("part", pa.int32()), ("place", pa.int32()), ("n_tokens", pa.int64()), ("shard", pa.binary())]),
             )
 
         for batch in batches:
-            for doc, own in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
-                ids.append(own + end)
+            for doc, own in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
+                ids += [own, end]
                 keys.append(doc)
-                counts.append(len(ids[-1]) // 2)
+                counts.append(len(own) + 1)
                 size += counts[-1]
                 if size >= shard_tokens:
                     yield close()
