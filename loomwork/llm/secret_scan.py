@@ -1,7 +1,8 @@
 """Secrets in text: known patterns and strings that look random.
 
-Long strings of letters, digits and the signs of base64 are candidates.  Two questions
-decide whether one is a secret.
+Long strings of letters, digits and the signs of base64 are candidates.  An equals sign
+belongs to one only at its end, as padding, so in ``name=value`` the value is judged alone.
+Two questions decide whether a candidate is a secret.
 
 Is it random?  Under the encoding that its characters suggest, three tests must not reject
 randomness: chi-squared on the frequency of the alphabet's characters, the number of runs
@@ -52,6 +53,7 @@ ENCODINGS = tuple(
 )
 _ALPHABET = (_LARGE + _SMALL + _DIGITS + "+/-_=").encode()
 _OTHER = len(_ALPHABET)
+_VALUE = re.compile(rb"[^=]+(?:=+\Z)?")
 _CLASS = np.full(256, _OTHER, dtype=np.int32)
 _CLASS[list(_ALPHABET)] = np.arange(_OTHER)
 _HEX_BREAKS = np.ones(256, dtype=bool)
@@ -132,8 +134,14 @@ class SecretScanner:
         random source than from text, rounded down.
         """
         starts, ends, rows = word_bounds(data, offsets, self.breaks)
-        for k in np.flatnonzero(ends - starts >= MIN_LENGTH).tolist():
-            low, high = int(starts[k]), int(ends[k])
+        long = np.flatnonzero(ends - starts >= MIN_LENGTH).tolist()
+        values = (
+            (k, int(starts[k]) + m.start(), int(starts[k]) + m.end())
+            for k in long for m in _VALUE.finditer(data[starts[k] : ends[k]].tobytes())
+        )
+        for k, low, high in values:
+            if high - low < MIN_LENGTH:
+                continue
             codes = _CLASS[data[low:high]]
             if codes.min() >= 52:  # numbers without a letter are personal data or plain figures
                 continue

@@ -247,13 +247,16 @@ def test_secrets(spark, docs):
     # Made-up keys for the test.
     key = hashlib.sha256(b"made up").hexdigest()[:40]
     mixed = base64.b64encode(hashlib.sha256(b"made up too").digest()).decode()[:32]
+    padded = base64.b64encode(hashlib.sha256(b"made up as well").digest()).decode()
     rows = [(1, f'é API_KEY = "{key}" x'), (2, f"see {mixed} there"), (3, "token: abc; AKIA" + "Z9" * 8), (4, None), (5, "")]
+    rows += [(6, f"AWS_SECRET_ACCESS_KEY={mixed}"), (7, f"a=b; SESSION_COOKIE_VALUE=={padded} x")]
     table = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(1000 + k, t) for k, t in rows], "doc_id long, text string"))
     scanner = secret_scan.fit_secret_scanner(table)
     found = {r[0]: [tuple(s) for s in r[1]] for r in table.select("doc_id", secret_scan.secrets(table["text"], scanner)).collect()}
     assert found[1001] == [("assign", 2, 53), ("hex", 13, 53)]
     assert found[1002] == [("random", 4, 36)]
     assert found[1003] == [("access", 12, 32)]
+    assert found[1006] == [("random", 22, 54)] and found[1007] == [("random", 27, 71)]
     assert not any(spans for k, spans in found.items() if k < 1000) and found[1004] == found[1005] == []
     clean = {r[0]: r[1] for r in table.select("doc_id", secret_scan.blacked_out(table["text"], scanner)).collect()}
     assert clean[1001] == 'é <secret>" x' and clean[1002] == "see <secret> there" and clean[1004] is None
