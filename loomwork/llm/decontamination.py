@@ -7,6 +7,9 @@ similarity of the shingles, repeats included, confirms or drops each candidate.
 
 A window can only be similar to an item if the two share a shingle.  So windows are
 fingerprinted just where a document has a shingle of some item, which loses none.
+
+A document shorter than an item is one window as a whole.  It is compared with every item
+that shares enough shingles with it, without fingerprints.
 """
 
 from __future__ import annotations
@@ -111,11 +114,33 @@ class BenchmarkIndex:
                             sizes[value].add(n)
             values = np.array(sorted(sizes), dtype=np.uint64)
             self.known[k] = values, [sorted(sizes[v]) for v in values.tolist()]
+        #: For each shingle length, every shingle of every item in order, and the item it is from.
+        self.holders: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for k in self.known:
+            members = [m for n, own in by_size.items() if min(SHINGLE_WORDS, n) == k for m in own]
+            held = np.concatenate([self.shingles[m] for m in members])
+            order = np.argsort(held)
+            self.holders[k] = held[order], np.repeat(members, [len(self.shingles[m]) for m in members])[order]
+        self.lengths = np.array([len(own) for own in self.shingles])
+        self.longest = {k: max(n for n in by_size if min(SHINGLE_WORDS, n) == k) for k in self.known}
 
     def similarity(self, window: np.ndarray, item: int) -> float:
         a, b = Counter(window.tolist()), Counter(self.shingles[item].tolist())
         return (a & b).total() / (a | b).total()
 
+    def longer_items(self, document: np.ndarray, k: int) -> Iterator[tuple[int, float]]:
+        """Items with more shingles than the whole ``document`` that are similar to it, with the similarity."""
+        held, holders = self.holders[k]
+        own = np.unique(document)
+        places = zip(np.searchsorted(held, own, "left").tolist(), np.searchsorted(held, own, "right").tolist())
+        items, shared = np.unique(np.concatenate([holders[a:b] for a, b in places]), return_counts=True)
+        longer = self.lengths[items] > len(document)
+        # The similarity is at most the share of the item's shingles that the document has.
+        near = np.minimum(shared, len(document)) / self.lengths[items] >= self.min_similarity
+        for item in items[longer & near].tolist():
+            if (similarity := self.similarity(document, item)) >= self.min_similarity:
+                yield item, similarity
+
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items found in it with the most similar window of each."""
         found: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -130,6 +155,12 @@ class BenchmarkIndex:
                 hits = np.flatnonzero(marks[shingles >> np.uint64(48)])
                 place = np.minimum(np.searchsorted(values, shingles[hits]), len(values) - 1)
                 true = (values[place] == shingles[hits]) & (rows[hits] == rows[hits + k - 1])
+                for row in np.unique(rows[hits[true]]).tolist():
+                    first, n = int(first_word[row]), int(first_word[row + 1] - first_word[row])
+                    if n >= self.longest[k]:
+                        continue
+                    for item, similarity in self.longer_items(shingles[first : first + n - k + 1], k):
+                        found[i + row].append({"item_id": self.ids[item], "similarity": similarity, "first_word": 0, "n_words": n})
                 starts: dict[int, list[tuple[int, int]]] = defaultdict(list)
                 for at, which in zip(hits[true].tolist(), place[true].tolist()):
                     row = rows[at]

@@ -153,6 +153,15 @@ def test_benchmark_leaks(spark):
     assert docs.where(F.size(decontamination.found_items(docs["text"], bench.limit(0))) > 0).count() == 0
 
 
+def test_documents_shorter_than_a_benchmark_item(spark):
+    item = " ".join(f"w{k}" for k in range(40))
+    cut = {1: item.rsplit(" ", 1)[0], 2: item.split(" ", 7)[7], 3: item.split(" ", 8)[8], 4: "w1 w2 w3", 5: item}
+    docs = spark.createDataFrame([*cut.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item), (8, "w1 w2 w3 w4 x5 x6 x7")], "item_id long, text string")
+    hits = docs.select("doc_id", F.explode(decontamination.found_items(docs["text"], bench)).alias("h")).select("doc_id", "h.*")
+    assert sorted(map(tuple, hits.collect())) == [(1, 7, 35 / 36, 0, 39), (2, 7, 29 / 36, 0, 33), (5, 7, 1.0, 0, 40)]
+
+
 def test_pieces_equal_the_library(docs, texts, tokenizer_dir):
     model_file = os.path.join(tokenizer_dir, sentencepiece_codec.MODEL)
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
