@@ -25,6 +25,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Text windows that the model learns from, at most.
 TRAIN_WINDOWS = 600
 MAX_PARTS = 16
+#: Segments that start within so many parts are scored at once, which bounds memory for windows of any length.
+BLOCK_PARTS = 1024
 _CONTEXT = 24
 _SPANS = "array<struct<kind: string, start: int, end: int, matched: boolean>>"
 
@@ -76,15 +78,15 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def cue_windows(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of text around every cue; cues near each other share one."""
+    """Stretches of text around every cue; cues near each other share one, however many they are."""
     low = high = None
     for m in _CUE.finditer(text):
-        if high is not None and m.start() - _CONTEXT <= high and high - low < 20 * _CONTEXT:
+        if high is not None and m.start() - _CONTEXT <= high:
             high = min(len(text), m.end() + _CONTEXT)
             continue
         if high is not None:
             yield low, high
-        low, high = max(high or 0, m.start() - _CONTEXT), min(len(text), m.end() + _CONTEXT)
+        low, high = max(0, m.start() - _CONTEXT), min(len(text), m.end() + _CONTEXT)
     if high is not None:
         yield low, high
 
@@ -120,15 +122,18 @@ class SegmentModel:
         self.weights = weights
 
     @staticmethod
-    def segments(parts: list[str]) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """All candidate segments of up to MAX_PARTS parts with their features."""
-        cue = [p[0].isdigit() or p in ("@", "(at)", "[at]") for p in parts]
-        ends = [p[0].isalnum() for p in parts]
+    def segments(parts: list[str], first: int = 0, last: int | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """All candidate segments of up to MAX_PARTS parts that start in ``parts[first:last]``, with their features."""
+        last = len(parts) if last is None else min(last, len(parts))
+        near = parts[first : last + MAX_PARTS]
+        cue = [p[0].isdigit() or p in ("@", "(at)", "[at]") for p in near]
+        ends = [p[0].isalnum() for p in near]
         spans = [
-            (a, b) for a in range(len(parts)) if ends[a] or parts[a] in "+("
-            for b in range(a + 1, min(len(parts), a + MAX_PARTS) + 1) if ends[b - 1] and any(cue[a:b])
+            (first + a, first + b) for a in range(last - first) if ends[a] or near[a] in "+("
+            for b in range(a + 1, min(len(near), a + MAX_PARTS) + 1) if ends[b - 1] and any(cue[a:b])
         ]
-        return spans, np.array([segment_features(parts, a, b) for a, b in spans]).reshape(len(spans), -1)
+        features = [segment_features(parts, a, b) for a, b in spans]
+        return spans, np.array(features) if spans else np.zeros((0, len(segment_features([" "], 0, 1))))
 
     def _ahead(self, n: int, spans: list[tuple[int, int]], scores: np.ndarray) -> np.ndarray:
         """Logarithm of the summed weight of all segmentations up to each part."""
@@ -160,27 +165,28 @@ class SegmentModel:
     def entities(self, text: str) -> list[tuple[str, int, int]]:
         """The best segmentation's entities: kind, start and end."""
         parts = _PART.findall(text)
-        spans, features = self.segments(parts)
-        if not spans:
-            return []
-        scores = features @ self.weights.T
-        best, step = np.zeros(len(parts) + 1), [None] * (len(parts) + 1)
-        into: dict[int, list[int]] = {}
-        for k, (_, b) in enumerate(spans):
-            into.setdefault(b, []).append(k)
-        for b in range(1, len(parts) + 1):
-            best[b] = best[b - 1]
-            for k in into.get(b, ()):
-                if (score := best[spans[k][0]] + scores[k].max()) > best[b]:
-                    best[b], step[b] = score, k
+        best = [0.0] + [-np.inf] * len(parts)
+        step: list[tuple[int, int] | None] = [None] * (len(parts) + 1)
+        for first in range(0, len(parts), BLOCK_PARTS):
+            spans, features = self.segments(parts, first, first + BLOCK_PARTS)
+            scores = features @ self.weights.T
+            top, kinds, k = scores.max(1).tolist(), scores.argmax(1).tolist(), 0
+            for a in range(first, min(first + BLOCK_PARTS, len(parts))):
+                while k < len(spans) and spans[k][0] == a:
+                    if (score := best[a] + top[k]) > best[spans[k][1]]:
+                        best[spans[k][1]], step[spans[k][1]] = score, (a, kinds[k])
+                    k += 1
+                if best[a] >= best[a + 1]:
+                    best[a + 1], step[a + 1] = best[a], None
         at = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).tolist()
         found, b = [], len(parts)
         while b:
-            if (k := step[b]) is None:
+            if step[b] is None:
                 b -= 1
             else:
-                found.append((KINDS[int(scores[k].argmax())], at[spans[k][0]], at[b]))
-                b = spans[k][0]
+                a, kind = step[b]
+                found.append((KINDS[kind], at[a], at[b]))
+                b = a
         return found[::-1]
 
 

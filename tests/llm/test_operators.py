@@ -171,21 +171,39 @@ def test_pieces_equal_the_library(docs, texts, tokenizer_dir):
         assert row["c"]["decoded"] == library.decode(ids)
 
 
-def test_personal_data_patterns_and_model(spark, docs):
+@pytest.fixture(scope="module")
+def contact_model():
     # Made-up contact data for the test.
-    model = personal_data.train_segment_model([
+    return personal_data.train_segment_model([
         t for k in range(60) for t in (
             f"write to jo{k}.ann@mail{k % 7}.example.com or not", f"from 10.{k}.3.{k + 9} at noon", f"call +1 (2{k + 10}) 555-01{k + 10} now",
             "paid with 4111 1111 1111 1111 again", f"in {1950 + k} it cost {k * 1234567} in all",
         )
     ])
+
+
+def test_personal_data_in_long_lists(contact_model, monkeypatch):
+    # Made-up phone numbers and addresses for the test.
+    for entry, kind in (("(555) 123-4{:03d}", "phone"), ("joe.smith{}(at)example.com", "email")):
+        entries = [entry.format(k) for k in range(200)]
+        text = " or ".join(entries)
+        places = [m.span() for e in entries for m in re.finditer(re.escape(e), text)]
+        windows = list(personal_data.cue_windows(text))
+        assert all(any(low <= a and b <= high for low, high in windows) for a, b in places)
+        found = [(k, low + a, low + b) for low, high in windows for k, a, b in contact_model.entities(text[low:high])]
+        assert found == [(kind, a, b) for a, b in places]
+        monkeypatch.setattr(personal_data, "BLOCK_PARTS", 7)
+        assert found == [(k, low + a, low + b) for low, high in windows for k, a, b in contact_model.entities(text[low:high])]
+
+
+def test_personal_data_patterns_and_model(spark, docs, contact_model):
     rows = [(1, "ring (555) 123-4567 today"), (2, "mail joe.smith(at)example.com now"), (3, "a@b@c.de, 1.2.3.256 and +12 345 678 90"), (4, None), (5, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r[0]: [tuple(s) for s in r[1]] for r in table.select("doc_id", personal_data.personal_data(table["text"], model)).collect()}
+    found = {r[0]: [tuple(s) for s in r[1]] for r in table.select("doc_id", personal_data.personal_data(table["text"], contact_model)).collect()}
     assert found[1] == [("phone", 5, 19, False)] and [s[0] for s in found[2]] == ["email"]
     assert [s for s in found[3] if s[3]] == [("email", 2, 8, True), ("phone", 24, 38, True)]
     assert found[4] == found[5] == []
-    assert docs.select(personal_data.personal_data(docs["text"], model)).count() == docs.count()
+    assert docs.select(personal_data.personal_data(docs["text"], contact_model)).count() == docs.count()
 
 
 def test_quality_measures(docs, texts):
