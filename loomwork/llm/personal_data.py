@@ -10,6 +10,7 @@ half of them rewritten in such other forms, and from the numbers around that are
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -22,8 +23,10 @@ from loomwork.llm.buffers import arrow_udf, prepare_workers, utf8
 from loomwork.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Text windows that the model learns from, at most.
+#: Different text windows that the model learns from, at most: a fifth for each kind and a fifth without any.
 TRAIN_WINDOWS = 600
+#: Longer windows are learned from in pieces.
+TRAIN_CHARS = 400
 MAX_PARTS = 16
 #: Segments that start within so many parts are scored at once, which bounds memory for windows of any length.
 BLOCK_PARTS = 1024
@@ -39,6 +42,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A place is looked at if it has an at sign or at least four digits close together.
 _CUE = re.compile(r"@|[(\[]at[)\]]|[0-9](?:[\x20().\[\]/-]{0,3}[0-9]){3,}")
 _PART = re.compile(r"[0-9]+|[A-Za-z]+|\s+|[(\[](?:at|dot|\.)[)\]]|.", re.DOTALL)
+_GAP = re.compile(r"[\s,;|]+")
 _CUED = np.zeros(256, dtype=bool)
 _CUED[list(b"0123456789@")] = True
 
@@ -233,18 +237,61 @@ def train_segment_model(windows: list[str], rounds: int = 40) -> SegmentModel:
     return model
 
 
-def fit_segment_model(docs: DataFrame, text: str = "text", train_windows: int = TRAIN_WINDOWS) -> SegmentModel:
-    """Learn from ``train_windows`` windows around numbers and at signs, chosen by a hash of their text."""
+def training_pieces(text: str) -> Iterator[str]:
+    """The cue windows of a text; long ones in pieces of up to TRAIN_CHARS characters that cut no pattern match."""
+    for low, high in cue_windows(text):
+        window, start, last = text[low:high], 0, 0
+        if len(window) > TRAIN_CHARS:
+            inside = np.zeros(len(window) + 1, dtype=bool)
+            for _, a, b in base_spans(window):
+                inside[a + 1 : b] = True
+            for cut in (*(m.end() for m in _GAP.finditer(window) if not inside[m.end()]), len(window)):
+                if cut - start > TRAIN_CHARS and last > start:
+                    yield window[start:last]
+                    start = last
+                last = cut
+        if len(window) - start <= TRAIN_CHARS:
+            yield window[start:]
+
+
+def training_windows(docs: DataFrame, text: str = "text", count: int = TRAIN_WINDOWS) -> list[str]:
+    """Up to ``count`` different windows around numbers and at signs, chosen by a hash of their text.
+
+    Each kind of pattern match gets a fifth of the places, and so do windows without any.
+    Places that one of them can't fill go to the others.
+    """
+    strata = (*KINDS, "none")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only a partition's first windows of each kind can be among the first of all.
+        kept: dict[str, dict[str, str]] = {kind: {} for kind in strata}
         for batch in batches:
-            found = [t[a:b] for t in batch.column(0).to_pylist() for a, b in cue_windows(t)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["window"])
+            for value in batch.column(0).to_pylist():
+                for piece in training_pieces(value):
+                    order = hashlib.blake2b(piece.encode(), digest_size=8).hexdigest()
+                    for kind in {k for k, _, _ in base_spans(piece)} or {"none"}:
+                        kept[kind][order] = piece
+                        if len(kept[kind]) > 4 * count:
+                            kept[kind] = dict(sorted(kept[kind].items())[:count])
+        rows = [(kind, *item) for kind, own in kept.items() for item in sorted(own.items())[:count]]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(3)], names=["kind", "place", "piece"])
 
     prepare_workers()
     cued = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    chosen = cued.mapInArrow(windows, "window string").where("length(window) <= 400").orderBy(F.xxhash64("window"), "window")
-    return train_segment_model([row[0] for row in chosen.limit(train_windows).collect()])
+    sample = cued.mapInArrow(least, "kind string, place string, piece string").distinct().persist()
+    drawn = [
+        [(r["place"], r["piece"]) for r in sample.where(F.col("kind") == kind).orderBy("place").limit(count).collect()]
+        for kind in strata
+    ]
+    sample.unpersist()
+    chosen = dict(item for own in drawn for item in own[: count // len(strata)])
+    spare = sorted({item for own in drawn for item in own if item[0] not in chosen})
+    return [*chosen.values(), *(piece for _, piece in spare[: count - len(chosen)])]
+
+
+def fit_segment_model(docs: DataFrame, text: str = "text", train_windows: int = TRAIN_WINDOWS) -> SegmentModel:
+    """Learn from ``train_windows`` different windows of a table's texts."""
+    return train_segment_model(training_windows(docs, text, train_windows))
 
 
 def personal_data(text: Column, model: SegmentModel) -> Column:

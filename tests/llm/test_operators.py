@@ -196,6 +196,19 @@ def test_personal_data_in_long_lists(contact_model, monkeypatch):
         assert found == [(k, low + a, low + b) for low, high in windows for k, a, b in contact_model.entities(text[low:high])]
 
 
+def test_training_windows_are_distinct_and_of_every_kind(spark):
+    # Made-up contact data for the test: a few footers in many copies, numbers without meaning, and one match of each kind.
+    rare = ["write to ann@mail.example.com", "from 10.1.3.9 at noon", "paid with 4111 1111 1111 1111", "call +1 (212) 555-0110 now"]
+    rows = [*rare, *(f"order {k % 3}12345 of the year" for k in range(300)), *(f"it cost {k * 1234567} in all" for k in range(1, 100))]
+    rows.append(", ".join(f"+1 212 555 {k:04d}" for k in range(100)))
+    table = spark.createDataFrame([(t,) for t in rows], "text string")
+    windows = personal_data.training_windows(table, count=40)
+    assert len(windows) == len(set(windows)) == 40 and set(rare) <= set(windows)
+    pieces = list(personal_data.training_pieces(rows[-1]))
+    assert "".join(pieces) == rows[-1] and max(map(len, pieces)) <= 400
+    assert sum(len(personal_data.base_spans(p)) for p in pieces) == 100
+
+
 def test_personal_data_patterns_and_model(spark, docs, contact_model):
     rows = [(1, "ring (555) 123-4567 today"), (2, "mail joe.smith(at)example.com now"), (3, "a@b@c.de, 1.2.3.256 and +12 345 678 90"), (4, None), (5, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
