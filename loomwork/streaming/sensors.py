@@ -136,38 +136,33 @@ def late_rows(spark: SparkSession, paths: dict) -> DataFrame:
 # Re-sent readings
 
 
-def run_sensor_dedup(spark: SparkSession, landing: str, root: str, horizon_hours: int = 24) -> str:
+def run_sensor_dedup(spark: SparkSession, landing: str, root: str) -> str:
     """Keep the first delivery of each (id, timestamp) across micro-batches.
 
-    Within a batch the earliest-received delivery wins; against earlier
-    batches, a state table of readings already seen is consulted.  Entries
-    older than ``horizon_hours`` of arrival time are pruned from the state,
-    which bounds it; re-sends arrive within minutes.
+    Within a batch the earliest-received delivery wins.  Readings that earlier
+    batches have written for the same event dates are then left out, however
+    long ago they were received.
     """
-    out, state, commits = (os.path.join(root, n) for n in ("readings", "seen", "commits"))
+    out = os.path.join(root, "readings")
+    day = F.unix_date(F.to_date("timestamp"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("timestamp").isNotNull())
         cols = [c for c in rows.columns if c not in ("id", "timestamp")]
         first = rows.groupBy("id", "timestamp").agg(F.min_by(F.struct(*cols), "received_at").alias("r")).select(
             "id", "timestamp", *[F.col(f"r.{c}").alias(c) for c in cols]
-        )
-        done = read_batches(spark, commits, "latest bigint", upto=batch_id).agg(F.max("batch_id")).first()[0]
-        if done is not None:
-            seen = read_batches(spark, state, "id string, timestamp timestamp, received_at timestamp").filter(
-                F.col("batch_id") == done
-            ).drop("batch_id")
-            first = first.join(seen.select("id", "timestamp"), ["id", "timestamp"], "left_anti")
-        else:
-            seen = spark.createDataFrame([], "id string, timestamp timestamp, received_at timestamp")
-        first = first.persist()
-        write_batch(first.select("id", "timestamp", "value", "properties", "received_at"), out, batch_id)
-        newest = first.agg(F.max("received_at")).first()[0]
-        keep = seen.unionByName(first.select("id", "timestamp", "received_at"))
-        if newest is not None:
-            keep = keep.filter(F.col("received_at") >= F.lit(newest) - F.expr(f"INTERVAL {horizon_hours} HOURS"))
-        write_batch(keep, state, batch_id)
-        write_batch(spark.createDataFrame([(batch_id,)], "latest bigint"), commits, batch_id)
+        ).persist()
+        t = F.unix_micros("timestamp")
+        low, high, days = first.agg(F.min(t), F.max(t), F.collect_set(day)).first()
+        new = first
+        if days:
+            # The time range lets the reader skip files; the dates narrow what is joined.
+            written = read_batches(spark, out, READING_SCHEMA, upto=batch_id).filter(
+                F.col("timestamp").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))) & day.isin(days)
+            ).select(F.col("id").alias("old_id"), F.col("timestamp").alias("old_timestamp"))
+            same = F.col("id").eqNullSafe(F.col("old_id")) & (F.col("timestamp") == F.col("old_timestamp"))
+            new = first.join(written, same, "left_anti")
+        write_batch(new.select("id", "timestamp", "value", "properties", "received_at"), out, batch_id)
         first.unpersist()
 
     run_available(file_stream(spark, landing, READING_SCHEMA), handle, os.path.join(root, "_checkpoints", "dedup"))

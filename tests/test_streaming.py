@@ -93,6 +93,26 @@ def test_sensor_windows_match_per_row_watermark(spark):
     assert SS.late_rows(spark, paths).count() == n_late == 1
 
 
+def test_resent_readings_are_dropped_however_late(spark):
+    root = tempfile.mkdtemp(prefix="loomwork-dedup-")
+    landing = os.path.join(root, "landing")
+    base = dt.datetime(2022, 3, 1)
+    schema = "id string, timestamp timestamp, value double, properties map<string,string>, received_at timestamp"
+
+    def reading(sensor, day, received):
+        return (sensor, base + dt.timedelta(days=day), float(received), None, base + dt.timedelta(days=received, minutes=1))
+
+    _drop(spark, [reading("s1", 0, 0), reading(None, 0, 0)], schema, landing)
+    _drop(spark, [reading("s1", 3, 3)], schema, landing)
+    SS.run_sensor_dedup(spark, landing, root)
+    _drop(spark, [(None, None, 1.0, None, base)], schema, landing)
+    _drop(spark, [reading("s1", 0, 9), reading(None, 0, 9), reading("s2", 0, 9), reading("s1", 3, 9)], schema, landing)
+    kept = SS.read_deduped(spark, SS.run_sensor_dedup(spark, landing, root)).collect()
+    assert sorted((r.id or "", (r.timestamp - base).days, r.value) for r in kept) == [
+        ("", 0, 0.0), ("s1", 0, 0.0), ("s1", 3, 3.0), ("s2", 0, 9.0)
+    ]
+
+
 def test_streaming_history_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="loomwork-cdc-")
     landing = os.path.join(root, "landing")
