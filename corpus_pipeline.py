@@ -1,6 +1,6 @@
 """From raw documents to token ids for training.
 
-Documents without a recognizable language are dropped, one document of each group of near
+Documents without text in any language are dropped, one document of each group of near
 duplicates stays, documents with benchmark passages are dropped, secrets are blacked out,
 and the rest is encoded.  Every stage's result is written as Parquet before the next reads
 it, so a lost executor never costs more than one stage.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.llm.decontamination import found_items
-from loomwork.llm.language_id import UNKNOWN, fit_languages, identify_languages
+from loomwork.llm.language_id import fit_languages, has_letters, identify_languages
 from loomwork.llm.secret_scan import blacked_out, fit_secret_scanner
 from loomwork.llm.sentencepiece_codec import MODEL, piece_codes
 from loomwork.llm.simhash_dedup import one_of_each_group
@@ -23,8 +23,12 @@ from loomwork.sources.tables import table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognizable language; NULL texts and those without letters go."""
-    return docs.where(identify_languages(docs, fit_languages(docs))["lang"] != UNKNOWN)
+    """Documents with text in a language; NULL texts and those without letters go.
+
+    Without any labelled document no language can be told, so every text with letters stays.
+    """
+    model = fit_languages(docs)
+    return docs.where(identify_languages(docs, model)["score"] > 0 if model.classes else has_letters(docs["text"]))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.llm.buffers import arrow_udf, prepare_workers, row_slices, utf8
@@ -89,6 +89,15 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def _lettered(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each text has a letter of any script."""
+    latin = np.concatenate(([0], np.cumsum((_FOLD[data] != 0x20) & (data < 0x80))))
+    lettered = latin[offsets[1:]] > latin[offsets[:-1]]
+    for row in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
+        lettered[row] = any(map(str.isalpha, texts[int(row)].as_py()))
+    return lettered
+
+
 class LanguageModel:
     """Codewords and trigram weights; ``classes`` holds the languages in sorted order."""
 
@@ -121,10 +130,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         """``lang``, ``score`` and ``ambiguous`` for each text."""
         data, offsets = utf8(texts)
-        latin = np.concatenate(([0], np.cumsum((_FOLD[data] != 0x20) & (data < 0x80))))
-        lettered = latin[offsets[1:]] > latin[offsets[:-1]]
-        for row in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
-            lettered[row] = any(map(str.isalpha, texts[int(row)].as_py()))
+        lettered = _lettered(texts, data, offsets)
         if not self.classes:
             lettered[:] = False
             best, score, ambiguous = np.zeros(len(texts), int), np.zeros(len(texts)), ~lettered
@@ -179,6 +185,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return arrow_udf(model.predict, "struct<lang: string, score: double, ambiguous: boolean>")(docs[text])
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for NULL."""
+    return arrow_udf(lambda texts: pa.array(_lettered(texts, *utf8(texts))), "boolean")(text)
+
+
 def held_out(key: str = "doc_id"):
     """A fifth of the documents, by checksum of their id, that is never learned from."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))

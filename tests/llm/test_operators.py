@@ -302,6 +302,15 @@ def test_secrets(spark, docs):
     assert clean[1001] == 'é <secret>" x' and clean[1002] == "see <secret> there" and clean[1004] is None
 
 
+def test_pipeline_keeps_texts_without_language_labels(spark, docs):
+    import corpus_pipeline
+
+    lettered = {r["doc_id"] for r in docs.collect()} - {200, 201, 202, 203}
+    for label in (None, "und"):
+        rows = docs.withColumn("lang", F.lit(label).cast("string"))
+        assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()} == lettered
+
+
 def test_pipeline_stages(spark, docs, tokenizer_dir, tmp_path):
     import corpus_pipeline
 
