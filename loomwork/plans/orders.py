@@ -346,17 +346,18 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above, used by the tests.
 
-_TS = (
+#: The UTC time that a text column holds, as ``parse_utc_timestamp`` reads it.
+UTC_TIME_SQL = (
     "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
     "(\\.[0-9]{{1,6}})?Z?$') THEN TRY_CAST(replace(replace({c}, 'T', ' '), 'Z', '') AS TIMESTAMP) END"
 )
 
 _SILVER_CTES = f"""
 silver_orders AS (
-  SELECT order_id, {_TS.format(c='order_timestamp')} AS order_timestamp, customer_id, notifications
+  SELECT order_id, {UTC_TIME_SQL.format(c='order_timestamp')} AS order_timestamp, customer_id, notifications
   FROM raw_orders),
 silver_status AS (
-  SELECT order_id, order_status, {_TS.format(c='status_timestamp')} AS order_status_timestamp
+  SELECT order_id, order_status, {UTC_TIME_SQL.format(c='status_timestamp')} AS order_status_timestamp
   FROM raw_order_status),
 pairs AS (
   SELECT o.order_id, o.order_timestamp, s.order_status, s.order_status_timestamp
@@ -367,7 +368,7 @@ pairs AS (
 
 ORDERS_FILE_METADATA_SQL = f"""
 SELECT source_file, max(file_modified) AS file_modified, count(*) AS row_count,
-       count(*) FILTER (WHERE ({_TS.format(c='order_timestamp')}) IS NULL) AS rows_with_bad_timestamp
+       count(*) FILTER (WHERE ({UTC_TIME_SQL.format(c='order_timestamp')}) IS NULL) AS rows_with_bad_timestamp
 FROM raw_orders GROUP BY source_file
 """
 
@@ -401,7 +402,7 @@ FROM pairs WHERE order_status = 'delivered'
 
 LATEST_ORDER_STATUS_SQL = f"""
 WITH s AS (
-  SELECT order_id, order_status, {_TS.format(c='status_timestamp')} AS ts, file_modified
+  SELECT order_id, order_status, {UTC_TIME_SQL.format(c='status_timestamp')} AS ts, file_modified
   FROM raw_order_status),
 v AS (SELECT * FROM s WHERE order_id IS NOT NULL AND ts > TIMESTAMP '2021-12-25 00:00:00'),
 r AS (SELECT *, row_number() OVER (PARTITION BY order_id

@@ -18,3 +18,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     configure(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of table ``name`` as a stream, so that files added later are read too.
+
+    The path is a pattern because a table of one file can only be streamed through one.
+    """
+    reader = spark.readStream.schema(table(spark, data_dir, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(os.path.join(data_dir, f"{name}.parquet*"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +32,27 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         raise q.exception()
 
 
+def run_together(streams: dict[str, tuple[DataFrame, Callable[[DataFrame, int], None]]], checkpoint: str) -> None:
+    """Process everything available now in several streams at once, each at its own pace.
+
+    Every stream has its own checkpoint under ``checkpoint``.  If one fails, the others still
+    finish, and the first failure is raised at the end.
+    """
+    running = [
+        stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(checkpoint, name))
+        .trigger(availableNow=True).start()
+        for name, (stream, handler) in streams.items()
+    ]
+    failures = []
+    for query in running:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            failures.append(failure)
+    if failures:
+        raise failures[0]
+
+
 def file_stream(spark: SparkSession, landing: str, schema: StructType | str, fmt: str = "parquet",
                 files_per_batch: int | None = 1, **options) -> DataFrame:
     """A stream of the files in ``landing``, oldest first."""
