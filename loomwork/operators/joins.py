@@ -44,10 +44,10 @@ def join_tolerance(left: DataFrame, right: DataFrame, by: str, left_ts: str, rig
                    seconds: int) -> DataFrame:
     """All pairs of the same key whose times are within ``seconds`` of each other (inclusive)."""
     width = seconds * 1_000_000
-    lb = left.withColumn("__b", F.floor(F.unix_micros(left_ts) / width))
-    rb = right.withColumn("__rb", F.floor(F.unix_micros(right_ts) / width)).select(
+    left_us, right_us = (F.unix_micros(F.col(ts).cast("timestamp")) for ts in (left_ts, right_ts))
+    lb = left.withColumn("__b", F.floor(left_us / width))
+    rb = right.withColumn("__rb", F.floor(right_us / width)).select(
         "*", F.explode(F.array(F.col("__rb") - 1, F.col("__rb"), F.col("__rb") + 1)).alias("__b")
     ).drop("__rb")
     j = lb.join(rb, [by, "__b"])
-    gap = F.abs(F.unix_micros(left_ts) - F.unix_micros(right_ts))
-    return j.filter(gap <= width).drop("__b")
+    return j.filter(F.abs(left_us - right_us) <= width).drop("__b")

@@ -23,7 +23,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_second
     bucket boundaries continue a session and gives each bucket its offset.
     """
     gap = gap_seconds * 1_000_000
-    us = F.unix_micros(F.col(ts))
+    us = F.unix_micros(F.col(ts).cast("timestamp"))
     ev = df.withColumn("__us", us).withColumn("__b", F.floor(F.col("__us") / (bucket_seconds * 1_000_000)))
     w = Window.partitionBy(key, "__b").orderBy("__us")
     prev = F.lag("__us").over(w)

@@ -124,6 +124,31 @@ def chunk_chars(spark: SparkSession, data_dir: str, size: int = 500, overlap: in
                     (F.col("char_start") + F.length(piece)).cast("int").alias("char_end"), piece.alias("text"))
 
 
+#: Characters that Unicode counts as white space.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def token_windows(text: str | None, size: int, overlap: int) -> list[dict]:
+    """Windows of ``size`` tokens, each beginning ``size - overlap`` tokens after the one before."""
+    spans = [m.span() for m in re.finditer(f"[^{WHITE_SPACE}]+", text or "")]
+    windows = (spans[k : k + size] for k in range(0, len(spans), size - overlap))
+    return [
+        {"chunk_index": k, "token_count": len(w), "char_start": w[0][0], "char_end": w[-1][1], "text": text[w[0][0] : w[-1][1]]}
+        for k, w in enumerate(windows)
+    ]
+
+
+def chunk_tokens(spark: SparkSession, data_dir: str, size: int = 512, overlap: int = 64) -> DataFrame:
+    """Overlapping windows of tokens, with their place in the text; the short tail is kept."""
+    if overlap >= size:
+        raise ValueError("overlap must be smaller than the chunk size")
+    cut = vectorized(
+        lambda texts: texts.map(lambda t: token_windows(t, size, overlap)),
+        "array<struct<chunk_index:int,token_count:int,char_start:int,char_end:int,text:string>>",
+    )
+    return documents(spark, data_dir).select("doc_id", F.inline(cut("text")))
+
+
 # Sentence boundary: after '.', '!' or '?' where white space and an upper-case letter follow.
 _BOUNDARY = r"(?U)(?<=[.!?])(\s+)(?=\p{Lu})"
 _CUT = "\u0000"
