@@ -20,7 +20,7 @@ from loomwork.operators import governance as G
 from loomwork.operators import quality as Q
 from loomwork.operators.fuzzy import best_matches
 from loomwork.session import work_dir
-from loomwork.sources.files import load_new_files
+from loomwork.sources.files import load_checked_files
 from loomwork.sources.tables import table
 
 ATTRS = ["name", "email", "address", "city", "state", "zip_code"]
@@ -93,27 +93,20 @@ def _cdc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_customers_pipeline(spark: SparkSession, landing: str, root: str) -> dict:
-    """Load new change files to bronze, validate them, and rebuild the history.
+    """Load new change files to bronze, keep their clean rows in silver, and rebuild the history.
 
-    Fails before writing the cleaned table when a customer_id is NULL.
+    Only new rows are checked.  A NULL customer_id among them leaves all tables as they were.
     """
-    bronze_path = os.path.join(root, "bronze")
-    added = load_new_files(
-        spark, landing, "json", RAW_CUSTOMER_SCHEMA, bronze_path, os.path.join(root, "_checkpoints", "bronze"),
-        transform=lambda s: s.withColumn("processing_time", F.current_timestamp()),
+    counts = load_checked_files(
+        spark, landing, "json", RAW_CUSTOMER_SCHEMA, root, lambda raw: raw.drop("processing_time"), customer_rules()
     )
-    bronze = spark.read.parquet(bronze_path)
-    cleaned, counts = Q.apply_expectations(bronze, customer_rules())
-    Q.write_rule_counts(spark, counts, os.path.join(root, "cleaned_rule_counts"))
-    cleaned_path = os.path.join(root, "cleaned")
-    cleaned.write.mode("overwrite").parquet(cleaned_path)
-    history_path = os.path.join(root, "history")
+    cleaned_path, history_path = os.path.join(root, "silver"), os.path.join(root, "history")
     history(spark.read.parquet(cleaned_path)).write.mode("overwrite").parquet(history_path)
     return {
-        "bronze": bronze_path,
+        "bronze": os.path.join(root, "bronze"),
         "cleaned": cleaned_path,
         "history": history_path,
-        "rows_added": added,
+        "rows_added": counts["__rows"],
         "warned_name": counts["valid_name"],
         "warned_address": counts["valid_address"],
         "dropped_operation": counts["valid_operation"],

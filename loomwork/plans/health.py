@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from loomwork.functions.columns import age_group, cholesterol_group
 from loomwork.operators import features as FT
 from loomwork.operators import quality as Q
-from loomwork.sources.files import load_new_files
+from loomwork.sources.files import load_checked_files
 from loomwork.session import work_dir
 from loomwork.sources.tables import table
 
@@ -52,30 +52,20 @@ def cohort_counts(silver_df: DataFrame) -> DataFrame:
 def run_health_pipeline(spark: SparkSession, landing: str, root: str) -> dict:
     """CSV drops to bronze, labelled silver, and cohort counts.
 
-    Fails before writing silver when a PII or date is NULL, and checks that
-    silver keeps every bronze row.
+    A NULL PII or date among new rows leaves all tables as they were.  Silver must keep every
+    bronze row.
     """
-    bronze_path = os.path.join(root, "bronze")
-    load_new_files(
-        spark, landing, "csv", HEALTH_SCHEMA, bronze_path, os.path.join(root, "_checkpoints", "bronze"),
-        transform=lambda s: s.withColumn("processing_time", F.current_timestamp()),
-        header=True,
-    )
-    bronze = spark.read.parquet(bronze_path)
     rules = [
         Q.Rule("valid_pii", F.col("PII").isNotNull(), Q.FAIL),
         Q.Rule("valid_date", F.col("date").isNotNull(), Q.FAIL),
     ]
-    checked, counts = Q.apply_expectations(bronze, rules)
-    Q.write_rule_counts(spark, counts, os.path.join(root, "bronze_rule_counts"))
-    silver_path = os.path.join(root, "silver")
-    silver(checked).write.mode("overwrite").parquet(silver_path)
-    silver_rows = spark.read.parquet(silver_path).count()
-    if silver_rows != counts["__rows"]:
-        raise Q.ExpectationFailed(f"silver has {silver_rows} rows, bronze {counts['__rows']}")
-    gold_path = os.path.join(root, "gold")
+    load_checked_files(spark, landing, "csv", HEALTH_SCHEMA, root, silver, rules, header=True)
+    bronze_path, silver_path, gold_path = (os.path.join(root, layer) for layer in ("bronze", "silver", "gold"))
+    rows, silver_rows = (spark.read.parquet(path).count() for path in (bronze_path, silver_path))
+    if silver_rows != rows:
+        raise Q.ExpectationFailed(f"silver has {silver_rows} rows, bronze {rows}")
     cohort_counts(spark.read.parquet(silver_path)).write.mode("overwrite").parquet(gold_path)
-    return {"bronze": bronze_path, "silver": silver_path, "gold": gold_path, "rows": counts["__rows"]}
+    return {"bronze": bronze_path, "silver": silver_path, "gold": gold_path, "rows": rows}
 
 
 def health_layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loomwork.functions.columns import parse_utc_timestamp, whole_days_between
 from loomwork.operators import quality as Q
 from loomwork.session import work_dir
-from loomwork.sources.files import load_new_files
+from loomwork.sources.files import load_checked_files, load_new_files
 from loomwork.sources.tables import table
 
 # Oldest valid order or status time; anything at or before it is bad data.
@@ -85,55 +85,34 @@ def _order_rules() -> list[Q.Rule]:
     ]
 
 
-def load_bronze_orders(spark: SparkSession, landing: str, bronze: str, checkpoint: str) -> int:
-    """Append new JSON order files to bronze, with processing time; returns rows added."""
-    return load_new_files(
-        spark,
-        landing,
-        "json",
-        RAW_ORDER_SCHEMA,
-        bronze,
-        checkpoint,
-        transform=lambda s: s.withColumn("processing_time", F.current_timestamp()),
-    )
-
-
 def run_orders_medallion(spark: SparkSession, landing: str, root: str) -> dict:
     """Bronze, silver and gold for the order drops in ``landing``, in that order.
 
     * bronze: every raw record plus ``processing_time``; files loaded once.
     * silver: parsed timestamp; warn on notifications not exactly 'Y'/'N';
-      drop rows not after the valid date; fail (nothing written) on a NULL
-      customer_id.
+      drop rows not after the valid date; fail on a NULL customer_id.
     * gold: orders per UTC day of the silver timestamp.
 
-    Returns paths and rule counts.
+    Only new rows are checked, and a broken fail rule leaves all three as they were.
+    Returns paths and the rule counts of this run.
     """
-    bronze_path = os.path.join(root, "bronze")
-    added = load_bronze_orders(spark, landing, bronze_path, os.path.join(root, "_checkpoints", "bronze"))
-    bronze = spark.read.parquet(bronze_path)
-    candidates = bronze.select(
-        "order_id",
-        parse_utc_timestamp("order_timestamp").alias("order_timestamp"),
-        "customer_id",
-        "notifications",
-    )
-    silver, counts = Q.apply_expectations(candidates, _order_rules())
-    Q.write_rule_counts(spark, counts, os.path.join(root, "silver_rule_counts"))
-    silver_path = os.path.join(root, "silver")
-    silver.write.mode("overwrite").parquet(silver_path)
+
+    def clean(raw: DataFrame) -> DataFrame:
+        return raw.select("order_id", parse_utc_timestamp("order_timestamp").alias("order_timestamp"), "customer_id", "notifications")
+
+    counts = load_checked_files(spark, landing, "json", RAW_ORDER_SCHEMA, root, clean, _order_rules())
+    gold_path, silver_path = os.path.join(root, "gold"), os.path.join(root, "silver")
     gold = (
         spark.read.parquet(silver_path)
         .groupBy(F.to_date("order_timestamp").alias("order_date"))
         .agg(F.count(F.lit(1)).alias("total_daily_orders"))
     )
-    gold_path = os.path.join(root, "gold")
     gold.write.mode("overwrite").parquet(gold_path)
     return {
-        "bronze": bronze_path,
+        "bronze": os.path.join(root, "bronze"),
         "silver": silver_path,
         "gold": gold_path,
-        "rows_added": added,
+        "rows_added": counts["__rows"],
         "warned_notifications": counts["valid_notifications"],
         "dropped_by_date": counts["valid_date"],
         "rows_checked": counts["__rows"],

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loomwork.session import configure
+
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now through ``handler``, then stop."""
@@ -56,6 +58,7 @@ def run_together(streams: dict[str, tuple[DataFrame, Callable[[DataFrame, int],
 def file_stream(spark: SparkSession, landing: str, schema: StructType | str, fmt: str = "parquet",
                 files_per_batch: int | None = 1, **options) -> DataFrame:
     """A stream of the files in ``landing``, oldest first."""
+    configure(spark)
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
