@@ -40,7 +40,7 @@ def latest_history(spark: SparkSession, root: str) -> DataFrame:
     return hist.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def run_customers_stream_scd2(spark: SparkSession, landing: str, root: str) -> None:
+def run_customers_stream_scd2(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = 1) -> None:
     """Keep the customer type 2 history current as change files arrive.
 
     A NULL customer_id stops the stream before anything of its batch is
@@ -67,7 +67,7 @@ def run_customers_stream_scd2(spark: SparkSession, landing: str, root: str) -> N
         write_batch(kept.unionByName(rebuilt.select(*kept.columns)), history, batch_id)
         write_batch(spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA), commits, batch_id)
 
-    stream = file_stream(spark, landing, CHANGE_SCHEMA, fmt="json")
+    stream = file_stream(spark, landing, CHANGE_SCHEMA, fmt="json", files_per_batch=files_per_batch)
     run_available(stream, handle, os.path.join(root, "_checkpoints", "scd2"))
 
 
@@ -77,17 +77,18 @@ STATUS_SCHEMA = (
 
 
 def run_order_status_join(spark: SparkSession, orders_landing: str, status_landing: str, out: str,
-                          checkpoint: str, within_days: int = 7, delay: str = "30 days") -> None:
+                          checkpoint: str, within_days: int = 7, delay: str = "30 days",
+                          files_per_batch: int | None = 1) -> None:
     """Pair each order with the status events within ``within_days`` after it.
 
     Both sides carry an event-time watermark of ``delay``; Spark keeps an
     order in the join state until the status watermark passes its bound,
     and drops state beyond it.
     """
-    orders = file_stream(spark, orders_landing, RAW_ORDER_SCHEMA, fmt="json").select(
+    orders = file_stream(spark, orders_landing, RAW_ORDER_SCHEMA, fmt="json", files_per_batch=files_per_batch).select(
         F.col("order_id").alias("o_id"), parse_utc_timestamp("order_timestamp").alias("order_timestamp")
     ).filter(F.col("order_timestamp") > F.lit(VALID_AFTER).cast("timestamp")).withWatermark("order_timestamp", delay)
-    status = file_stream(spark, status_landing, STATUS_SCHEMA, fmt="json").select(
+    status = file_stream(spark, status_landing, STATUS_SCHEMA, fmt="json", files_per_batch=files_per_batch).select(
         "order_id", "order_status", parse_utc_timestamp("status_timestamp").alias("status_time")
     ).filter(F.col("status_time").isNotNull()).withWatermark("status_time", delay)
     cond = (

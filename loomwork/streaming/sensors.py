@@ -2,10 +2,11 @@
 
 Watermark rule, applied per row: a row's watermark is the greatest event
 time among rows received strictly earlier, minus the delay; rows whose time
-is before their watermark are late.  Each micro-batch carries the greatest
-event time seen by earlier batches as state, and within the batch a running
-maximum over strictly earlier arrivals completes it, so the rule holds
-exactly whatever the batch boundaries.
+is before their watermark are late.  Each micro-batch leaves the greatest
+event time so far, the last arrival time, and the greatest event time before
+that as state, as rows of the next batch may share the last arrival time.
+Within a batch, a running maximum over the minutes of arrival, one small row
+each, comes before a maximum within each minute, so no task sorts the batch.
 
 Window aggregates keep only the windows still open as state.  A window is
 emitted once, when the batch-end watermark passes its end; late rows go to
@@ -19,7 +20,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -39,7 +40,7 @@ LATE_SCHEMA = (
     "id string, timestamp timestamp, received_at timestamp, value double, max_seen timestamp, "
     "lateness_seconds double"
 )
-COMMIT_SCHEMA = "max_seen timestamp"
+COMMIT_SCHEMA = "max_seen timestamp, last_received timestamp, seen_before timestamp"
 
 
 def _window_starts(length_min: int, slide_min: int):
@@ -51,8 +52,22 @@ def _window_starts(length_min: int, slide_min: int):
     return F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda k: F.timestamp_micros(last - k * slide))
 
 
+def _with_max_seen(rows: DataFrame, state: Row | None) -> DataFrame:
+    """Add ``max_seen``: the greatest event time among all rows received strictly earlier."""
+    minute = F.date_trunc("minute", "received_at")
+    minutes = rows.groupBy(minute.alias("__minute")).agg(F.max("timestamp").alias("__most"))
+    before = Window.orderBy("__minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select("__minute", F.max("__most").over(before).alias("__before"))
+    within = Window.partitionBy("__minute").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
+    seen = [F.col("__before"), F.max("timestamp").over(within)]
+    if state is not None:
+        last, most, earlier = (F.lit(state[c]).cast("timestamp") for c in ("last_received", "max_seen", "seen_before"))
+        seen.append(F.when(F.col("received_at") > last, most).otherwise(earlier))
+    return rows.withColumn("__minute", minute).join(minutes, "__minute").withColumn("max_seen", F.greatest(*seen)).drop("__minute")
+
+
 def run_sensor_windows(spark: SparkSession, landing: str, root: str, length_min: int = 10, slide_min: int = 10,
-                       delay_min: int = 10) -> dict:
+                       delay_min: int = 10, files_per_batch: int | None = 1) -> dict:
     """Watermarked window aggregation with a late-row side table."""
     paths = {n: os.path.join(root, n) for n in ("windows", "late", "open", "commits")}
     delay = F.expr(f"INTERVAL {delay_min} MINUTES")
@@ -60,15 +75,9 @@ def run_sensor_windows(spark: SparkSession, landing: str, root: str, length_min:
     def handle(batch: DataFrame, batch_id: int) -> None:
         commits = read_batches(spark, paths["commits"], COMMIT_SCHEMA, upto=batch_id)
         last = commits.agg(F.max("batch_id")).first()[0]
-        prev_max = None if last is None else commits.filter(F.col("batch_id") == last).first()["max_seen"]
+        state = None if last is None else commits.filter(F.col("batch_id") == last).first()
         rows = batch.filter(F.col("timestamp").isNotNull())
-        # Greatest event time among rows of this batch received strictly earlier.
-        # The window spans one micro-batch, whose size the trigger bounds.
-        earlier = Window.orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
-        seen = F.max("timestamp").over(earlier)
-        if prev_max is not None:
-            seen = F.greatest(seen, F.lit(prev_max).cast("timestamp"))
-        marked = rows.withColumn("max_seen", seen).withColumn(
+        marked = _with_max_seen(rows, state).withColumn(
             "late", F.coalesce(F.col("timestamp") < F.col("max_seen") - delay, F.lit(False))
         ).persist()
         late = marked.filter("late").select(
@@ -91,19 +100,22 @@ def run_sensor_windows(spark: SparkSession, landing: str, root: str, length_min:
             F.sum("readings").alias("readings"), F.sum("v_sum").alias("v_sum"), F.sum("v_n").alias("v_n"),
             F.min("v_min").alias("v_min"), F.max("v_max").alias("v_max"),
         ).persist()
-        batch_max = rows.agg(F.max("timestamp")).first()[0]
-        new_max = max([x for x in (prev_max, batch_max) if x is not None], default=None)
-        if new_max is None:
-            closed_cond = F.lit(False)
-        else:
-            closed_cond = F.col("window_end") <= F.lit(new_max).cast("timestamp") - delay
+        new = marked.agg(
+            F.max("timestamp").alias("max_seen"), F.max("received_at").alias("last_received"), F.max_by("max_seen", "received_at").alias("seen_before")
+        ).first()
+        if new["last_received"] is None and state is not None:
+            new = state
+        elif state is not None:
+            new = (max(new["max_seen"], state["max_seen"]), new["last_received"], new["seen_before"])
+        # Rows still to come were received after or with the last ones, so they are no later than this.
+        closed_cond = F.coalesce(F.col("window_end") <= F.lit(new[2]).cast("timestamp") - delay, F.lit(False))
         write_batch(merged.filter(closed_cond), paths["windows"], batch_id)
         write_batch(merged.filter(~closed_cond).select(*[F.col(c) for c in OPEN_COLUMNS]), paths["open"], batch_id)
-        write_batch(spark.createDataFrame([(new_max,)], COMMIT_SCHEMA), paths["commits"], batch_id)
+        write_batch(spark.createDataFrame([tuple(new)[:3]], COMMIT_SCHEMA), paths["commits"], batch_id)
         merged.unpersist()
         marked.unpersist()
 
-    stream = file_stream(spark, landing, READING_SCHEMA)
+    stream = file_stream(spark, landing, READING_SCHEMA, files_per_batch=files_per_batch)
     run_available(stream, handle, os.path.join(root, "_checkpoints", "windows"))
     return paths
 
@@ -136,7 +148,7 @@ def late_rows(spark: SparkSession, paths: dict) -> DataFrame:
 # Re-sent readings
 
 
-def run_sensor_dedup(spark: SparkSession, landing: str, root: str) -> str:
+def run_sensor_dedup(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = 1) -> str:
     """Keep the first delivery of each (id, timestamp) across micro-batches.
 
     Within a batch the earliest-received delivery wins.  Readings that earlier
@@ -165,7 +177,7 @@ def run_sensor_dedup(spark: SparkSession, landing: str, root: str) -> str:
         write_batch(new.select("id", "timestamp", "value", "properties", "received_at"), out, batch_id)
         first.unpersist()
 
-    run_available(file_stream(spark, landing, READING_SCHEMA), handle, os.path.join(root, "_checkpoints", "dedup"))
+    run_available(file_stream(spark, landing, READING_SCHEMA, files_per_batch=files_per_batch), handle, os.path.join(root, "_checkpoints", "dedup"))
     return out
 
 

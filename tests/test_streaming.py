@@ -93,6 +93,25 @@ def test_sensor_windows_match_per_row_watermark(spark):
     assert SS.late_rows(spark, paths).count() == n_late == 1
 
 
+def test_rows_received_together_in_two_batches_do_not_see_each_other(spark):
+    root = tempfile.mkdtemp(prefix="loomwork-ties-")
+    landing = os.path.join(root, "landing")
+    base = dt.datetime(2022, 3, 1)
+    schema = "id string, timestamp timestamp, value double, properties map<string,string>, received_at timestamp"
+
+    def reading(minute, received):
+        return ("s1", base + dt.timedelta(minutes=minute), float(minute), None, base + dt.timedelta(minutes=received))
+
+    waves = [[reading(1, 2), reading(50, 60)], [reading(3, 60), reading(55, 60)], [], [reading(4, 60), reading(6, 61), reading(47, 61)]]
+    for wave in waves:
+        _drop(spark, wave, schema, landing)
+        paths = SS.run_sensor_windows(spark, landing, root)
+    rows = [(sid, t, v, rec) for w in waves for sid, t, v, _, rec in w]
+    want, n_late = _brute_windows(rows, *(dt.timedelta(minutes=10) for _ in range(3)))
+    assert {(r.id, r.window_start): (r.readings, r.max_value) for r in SS.final_windows(spark, paths).collect()} == want
+    assert SS.late_rows(spark, paths).count() == n_late == 1
+
+
 def test_resent_readings_are_dropped_however_late(spark):
     root = tempfile.mkdtemp(prefix="loomwork-dedup-")
     landing = os.path.join(root, "landing")
