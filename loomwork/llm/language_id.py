@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm.buffers import arrow_udf, prepare_workers, row_slices, utf8
+from loomwork.llm.buffers import SLICE_BYTES, arrow_udf, prepare_workers, row_slices, utf8
 from loomwork.sources.tables import table
 
 BUCKETS = 1 << 15
@@ -119,7 +119,12 @@ class LanguageModel:
             margins = np.zeros((j - i, self.code.shape[1]))
             full = np.flatnonzero(np.diff(own))
             if len(full):
-                sums = np.add.reduceat(self.weights[codes], own[:-1][full], axis=0, dtype=np.float64)
+                if len(codes) > SLICE_BYTES:
+                    # One long text, whose weights are added up piece by piece.
+                    pieces = range(0, len(codes), SLICE_BYTES)
+                    sums = sum(self.weights[codes[k : k + SLICE_BYTES]].sum(axis=0, dtype=np.float64) for k in pieces)[None, :]
+                else:
+                    sums = np.add.reduceat(self.weights[codes], own[:-1][full], axis=0, dtype=np.float64)
                 known = np.add.reduceat((codes < BUCKETS).astype(np.int64), own[:-1][full])
                 margins[full] = sums / np.sqrt(np.maximum(known, 1))[:, None]
             loss = np.logaddexp(0, -margins[:, None, :] * self.code[None, :, :]).sum(2)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.llm.buffers import arrow_udf, prepare_workers, row_slices, utf8, window_hashes, word_bounds, word_hashes
+from loomwork.operators.ordering import dense_number
 from loomwork.sources.tables import table
 
 WINDOW_WORDS = 20
@@ -152,16 +153,23 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     Returns key, n_words, n_removed and ``kept``, the remaining words joined by one space.
     The first copy of a passage stays whole: the one with the least key, then the least
-    position.  Keys must be whole numbers and differ; a NULL text has no words, and a row
-    without a key neither loses words nor makes others lose theirs.
+    position.  Keys must be whole numbers.  Rows with the same key are documents of their own,
+    in an order that follows from their texts.  A NULL text has no words, and a row without a
+    key neither loses words nor makes others lose theirs.
 
     Windows are equal if their 64-bit hashes are; two different ones agree by chance about
     once in 10 million windows at 100 TB of text, and practically never below 1 TB.  Each
     hash is reduced to its first place before it is shuffled, so a passage found in every
     document costs no more than others; whatever may repeat and isn't a first place goes.
     """
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    marked = rows.join(repeat_candidates(rows.where("key IS NOT NULL"), window), "key", "left")
+    rows = docs.select(F.col(key).cast("long").alias("own"), F.col(text).alias("text"))
+    keyed = rows.where("own IS NOT NULL")
+    if keyed.groupBy("own").count().where("count > 1").isEmpty():
+        rows = rows.withColumn("key", F.col("own"))
+    else:
+        numbered = dense_number(keyed.withColumn("mark", F.xxhash64("text")), ["own", "mark"], "key").drop("mark").checkpoint()
+        rows = numbered.unionByName(rows.where("own IS NULL").withColumn("key", F.lit(None).cast("long")))
+    marked = rows.join(repeat_candidates(rows.where("key IS NOT NULL").select("key", "text"), window), "key", "left")
     firsts = (
         marked.select("key", "text", "ranges").mapInArrow(_window_rows(window), "window long, key long, start int")
         .groupBy("window").agg(F.min(F.struct("key", "start")).alias("place"))
@@ -169,7 +177,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     )
     cut = arrow_udf(_cut(window), "struct<n_words: long, n_removed: long, kept: string>")
     return marked.join(firsts, "key", "left").select(
-        F.col("key").alias(key), cut("text", "ranges", "firsts").alias("cut")
+        F.col("own").alias(key), cut("text", "ranges", "firsts").alias("cut")
     ).select(key, "cut.*")
 
 

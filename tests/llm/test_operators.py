@@ -283,6 +283,29 @@ def test_repeated_passages(docs, texts):
         assert (found[key]["n_words"], found[key]["n_removed"], found[key]["kept"]) == (len(words), len(gone), kept)
 
 
+def test_passages_of_rows_with_one_key(spark):
+    long = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, long), (1, "short text"), (1, f"{long} more"), (2, long), (2, long), (None, long)]
+    found = passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in found if r["doc_id"] != 1) == [(0, 60, 0), (2, 60, 60), (2, 60, 60)]
+    # Of the two long texts with key 1, the first keeps the passage, whichever that is.
+    assert sorted(r["n_removed"] for r in found if r["doc_id"] == 1) == [0, 0, 60]
+    assert passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").limit(0)).count() == 0
+
+
+def test_language_of_a_long_text(spark):
+    rng = random.Random(4)
+    rows = [(k, sentence(rng, lang, 30), lang) for k, lang in enumerate(["en", "fr"] * 50)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    text = sentence(rng, "fr", 2000)
+    data = np.frombuffer(text.encode(), np.uint8)
+    whole = model.probabilities(data, np.array([0, len(data)]))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_id, "SLICE_BYTES", 100)
+        assert np.allclose(model.probabilities(data, np.array([0, len(data)])), whole)
+    assert whole.argmax() == model.classes.index("fr")
+
+
 def test_secrets(spark, docs):
     # Made-up keys for the test.
     key = hashlib.sha256(b"made up").hexdigest()[:40]
