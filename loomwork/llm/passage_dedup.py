@@ -162,23 +162,23 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     hash is reduced to its first place before it is shuffled, so a passage found in every
     document costs no more than others; whatever may repeat and isn't a first place goes.
     """
-    rows = docs.select(F.col(key).cast("long").alias("own"), F.col(text).alias("text"))
-    keyed = rows.where("own IS NOT NULL")
-    if keyed.groupBy("own").count().where("count > 1").isEmpty():
-        rows = rows.withColumn("key", F.col("own"))
-    else:
-        numbered = dense_number(keyed.withColumn("mark", F.xxhash64("text")), ["own", "mark"], "key").drop("mark").checkpoint()
-        rows = numbered.unionByName(rows.where("own IS NULL").withColumn("key", F.lit(None).cast("long")))
-    marked = rows.join(repeat_candidates(rows.where("key IS NOT NULL").select("key", "text"), window), "key", "left")
+    rows, owners = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), None
+    keyed = rows.where("key IS NOT NULL")
+    if not keyed.groupBy("key").count().where("count > 1").isEmpty():
+        numbered = dense_number(keyed.withColumn("mark", F.xxhash64("text")), ["key", "mark"], "place").checkpoint()
+        owners = numbered.select(F.col("key").alias("owner"), F.col("place").alias("key"))
+        rows = numbered.select(F.col("place").alias("key"), "text").unionByName(rows.where("key IS NULL"))
+    marked = rows.join(repeat_candidates(rows.where("key IS NOT NULL"), window), "key", "left")
     firsts = (
         marked.select("key", "text", "ranges").mapInArrow(_window_rows(window), "window long, key long, start int")
         .groupBy("window").agg(F.min(F.struct("key", "start")).alias("place"))
         .groupBy("place.key").agg(F.collect_list("place.start").alias("firsts"))
     )
     cut = arrow_udf(_cut(window), "struct<n_words: long, n_removed: long, kept: string>")
-    return marked.join(firsts, "key", "left").select(
-        F.col("own").alias(key), cut("text", "ranges", "firsts").alias("cut")
-    ).select(key, "cut.*")
+    kept = marked.join(firsts, "key", "left").select("key", cut("text", "ranges", "firsts").alias("cut")).select("key", "cut.*")
+    if owners is not None:
+        kept = kept.join(owners, "key", "left").select(F.col("owner").alias("key"), "n_words", "n_removed", "kept")
+    return kept.withColumnRenamed("key", key)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
