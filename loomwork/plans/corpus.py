@@ -436,6 +436,8 @@ def assemble_context(spark: SparkSession, data_dir: str, k: int = 4) -> DataFram
 # Web pages and conversations
 
 _ENTITY = re.compile(r"&(amp|lt|gt|quot|#39|nbsp|#[0-9]+|#[xX][0-9a-fA-F]+);")
+#: Table cells hold numbers and names as typed; only these are decoded there.
+_CELL_ENTITY = re.compile(r"&(amp|lt|gt|quot|#39|nbsp);")
 _NAMED = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "#39": "'", "nbsp": " "}
 
 
@@ -522,7 +524,7 @@ class _TableCells(HTMLParser):
 
     def _close(self):
         if self.buf is not None:
-            text = _ENTITY.sub(_decode, "".join(self.buf))
+            text = _CELL_ENTITY.sub(_decode, "".join(self.buf))
             self.cells.append((self.table, max(self.row, 0), self.col, " ".join(text.split())))
             self.buf = None
 

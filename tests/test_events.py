@@ -1,4 +1,4 @@
-"""Alerts, errors near purchases and token windows; the small events are made up for the tests."""
+"""Alerts, errors near purchases, token windows and table cells; the small rows are made up for the tests."""
 
 from __future__ import annotations
 
@@ -63,3 +63,11 @@ def test_token_windows(spark, sf_small):
         assert r["text"] == texts[r["doc_id"]][r["char_start"] : r["char_end"]] and len(r["text"].split()) == r["token_count"] <= 512
     with pytest.raises(ValueError):
         corpus.chunk_tokens(spark, sf_small, 64, 64)
+
+
+def test_table_cells(spark, tmp_path):
+    page = "<p>no</p><TABLE><tr><th>a&amp;lt; </th><td>&#65;&nbsp;<b>x</b>\n y&#39;</td></tr><tr><td></td></tr></TABLE><table><tr><td>2</td></tr></table>"
+    spark.createDataFrame([(1, page), (2, None), (3, "<p>none</p>")], "page_id long, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert sorted(map(tuple, corpus.pages_to_cells(spark, str(tmp_path)).collect())) == [
+        (1, 0, 0, 0, "a&lt;"), (1, 0, 0, 1, "&#65; x y'"), (1, 0, 1, 0, ""), (1, 1, 0, 0, "2"),
+    ]
