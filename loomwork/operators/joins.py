@@ -1,6 +1,6 @@
-"""Joins Spark has no single operator for: as-of and tolerance (range) joins.
+"""Joins Spark has no single operator for: as-of, tolerance (range) and checked joins.
 
-Both avoid the nested-loop plan a bare inequality join gets:
+The first two avoid the nested-loop plan a bare inequality join gets:
 
 * ``join_asof`` unions both sides into one time-ordered stream per key and
   carries the latest right row forward with ``last(..., ignorenulls)``, so
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomwork.operators.quality import ExpectationFailed
+
 
 def join_asof(left: DataFrame, right: DataFrame, by: str, left_ts: str, right_ts: str,
               right_cols: list[str]) -> DataFrame:
@@ -51,3 +53,20 @@ def join_tolerance(left: DataFrame, right: DataFrame, by: str, left_ts: str, rig
     ).drop("__rb")
     j = lb.join(rb, [by, "__b"])
     return j.filter(F.abs(left_us - right_us) <= width).drop("__b")
+
+
+def join_checked(left: DataFrame, right: DataFrame, on: str, unique: str = "both") -> DataFrame:
+    """All rows of both sides, joined on a key that must not repeat, with ``side`` telling where each was found.
+
+    ``side`` is 'both', 'left_only' or 'right_only'.  ``unique`` names the side whose keys are
+    checked before anything is joined: 'left', 'right' or 'both'.  Rows with a NULL key match
+    nothing and are kept.
+    """
+    for name, df in (("left", left), ("right", right)):
+        if unique in (name, "both"):
+            twice = df.where(F.col(on).isNotNull()).groupBy(on).count().where("count > 1").select(on).head()
+            if twice is not None:
+                raise ExpectationFailed(f"the {name} side holds {on} = {twice[0]} more than once")
+    marked = left.withColumn("__left", F.lit(True)).join(right.withColumn("__right", F.lit(True)), on, "full")
+    side = F.when(F.col("__right").isNull(), "left_only").when(F.col("__left").isNull(), "right_only").otherwise("both")
+    return marked.withColumn("side", side).drop("__left", "__right")
