@@ -18,6 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomwork.operators.ordering import dense_number
+
 
 def stats_row(df: DataFrame, aggs: dict[str, Column]) -> dict:
     """Evaluate named aggregates in one pass and return them as a dict."""
@@ -339,3 +341,16 @@ def knn_impute_mean(targets: DataFrame, donors: DataFrame, cols: list[str], valu
     kth = ranked.filter(F.col("__r") == F.least(F.lit(k), F.col("__n"))).select("__tid", F.col("__d").alias("__kd"))
     within = cand.join(kth, "__tid").filter(F.col("__d") <= F.col("__kd"))
     return within.groupBy("__tid").agg(F.avg("__y").alias("imputed"), F.count(F.lit(1)).alias("donors"))
+
+
+def encode_categories(df: DataFrame, column: str, index: str, one_hot: str) -> DataFrame:
+    """Add the number of each row's category, and an array with a 1 in that place and 0 elsewhere.
+
+    Categories are numbered from 0 by falling number of rows, ties in binary text order.  NULL is
+    no category: its number is NULL and its array all zeros.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg((-F.count("*")).alias("__less"))
+    numbered = dense_number(counts, ["__less", column], index, start=0).select(column, F.col(index).cast("int")).checkpoint()
+    places = F.array_repeat(F.lit(0), numbered.count())
+    coded = F.transform(places, lambda _, place: F.coalesce((place == F.col(index)).cast("int"), F.lit(0)))
+    return df.join(numbered, column, "left").select(*df.columns, index, coded.alias(one_hot))

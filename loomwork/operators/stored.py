@@ -36,6 +36,9 @@ class StoredTable:
         found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
         return sorted(int(re.search(r"version-(\d+)/_SUCCESS$", str(f.getPath()))[1]) for f in found)
 
+    def exists(self) -> bool:
+        return bool(self._versions())
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as an earlier version was."""
         return self.spark.read.parquet(f"{self.root}/version-{self._versions()[-1] if version is None else version}")

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomwork.operators.components import connected_components
 from loomwork.session import work_dir
 from loomwork.sources.tables import table
 
@@ -161,6 +162,26 @@ def graph_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.filter(s_bad | d_bad).select("src", "dst", "label", missing.alias("missing_end"), "row_count")
 
 
+def friendships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``a, b``: each friendship between two known people once, with the lesser id first."""
+    people = table(spark, data_dir, "people")
+    pairs = table(spark, data_dir, "relations").where("label = 'knows' AND src <> dst").select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
+    ).distinct()
+    for end in "ab":
+        pairs = pairs.join(people.select(F.col("id").alias(end)), end, "left_semi")
+    return pairs.select("a", "b")
+
+
+def friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person with the group of people they are linked to by friendships, and its size."""
+    group = F.coalesce("component", "id")
+    people = table(spark, data_dir, "people").select("id").join(
+        connected_components(friendships(spark, data_dir)), F.col("id") == F.col("node"), "left"
+    ).select(F.col("id").alias("person_id"), group.alias("group_id"))
+    return people.join(people.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("person_id", "group_id", "group_size")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 
@@ -220,3 +241,11 @@ SELECT src, dst, label,
   count(*) AS row_count
 FROM relations WHERE src NOT IN {_V} OR dst NOT IN {_V} GROUP BY ALL
 """
+
+FRIEND_GROUPS_SQL = """
+WITH RECURSIVE k AS (SELECT DISTINCT src, dst FROM relations WHERE label = 'knows' AND src IN (SELECT id FROM people) AND dst IN (SELECT id FROM people)),
+e AS (SELECT src, dst FROM k UNION SELECT dst, src FROM k),
+r(id, other) AS (SELECT id, id FROM people UNION SELECT r.id, e.dst FROM r JOIN e ON e.src = r.other),
+g AS (SELECT id AS person_id, min(other) AS group_id FROM r GROUP BY id)
+SELECT person_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""

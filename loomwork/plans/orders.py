@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.columns import parse_utc_timestamp, whole_days_between
 from loomwork.operators import quality as Q
+from loomwork.operators.stored import StoredTable
 from loomwork.session import work_dir
 from loomwork.sources.files import load_checked_files, load_new_files
 from loomwork.sources.tables import table
@@ -488,50 +489,37 @@ def orders_write_audit_publish(spark: SparkSession, data_dir: str, root: str | N
     return audit
 
 
-def orders_daily_incremental(spark: SparkSession, data_dir: str, start_cutoff: str = "2022-04-01 00:00:00",
-                             increments: list[str] | None = None, root: str | None = None) -> DataFrame:
-    """Daily order totals built from files before ``start_cutoff``, then folded forward.
+def fold_daily_orders(raw_orders: DataFrame, root: str) -> DataFrame:
+    """Add the files that came since the last call to the daily totals stored under ``root``; returns all totals.
 
-    Each increment aggregates only the rows of files past the stored
-    high-water mark (file modification time) and adds them to the stored
-    totals with a full outer join; the new totals and mark are written as a
-    new version.  A late row adds to its own date, however old.
+    The totals carry the modification time of the newest file in them, and the names of the
+    files of that time, so the next run reads only what is newer.  Both are written together:
+    a run that stops halfway leaves the last totals, and repeating it counts nothing twice.
+    Files must arrive in the order of their modification times.
     """
+    store = StoredTable(raw_orders.sparkSession, root)
+    stored = store.read() if store.exists() else None
+    mark = stored.select("high_water", "last_files").first() if stored is not None else None
+    new, at = raw_orders, F.col("file_modified")
+    if mark is not None:
+        new = new.where((at > F.lit(mark[0])) | ((at == F.lit(mark[0])) & ~F.col("source_file").isin(mark[1])))
+    newest = new.groupBy("file_modified").agg(F.collect_set("source_file").alias("files")).orderBy(F.desc("file_modified")).first()
+    if newest is not None:
+        files = newest["files"] + (mark[1] if mark is not None and mark[0] == newest[0] else [])
+        totals = silver_orders(new).groupBy(F.to_date("order_timestamp").alias("order_date")).agg(F.count("*").alias("total_daily_orders"))
+        if stored is not None:
+            totals = totals.unionByName(stored.select(*totals.columns)).groupBy("order_date").agg(F.sum("total_daily_orders").alias("total_daily_orders"))
+        store.replace(totals.withColumns({"high_water": F.lit(newest[0]), "last_files": F.array(*map(F.lit, files))}))
+    return store.read().select("order_date", "total_daily_orders")
+
+
+def orders_daily_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily order totals from the files before April 2022, with later files folded in month by month."""
     root = root or work_dir(spark, "orders_daily_incremental")
     raw = table(spark, data_dir, "raw_orders")
-    cuts = [start_cutoff, *(increments or ["2022-05-01 00:00:00", "2022-06-01 00:00:00"]), None]
-
-    def totals_of(rows: DataFrame) -> DataFrame:
-        return silver_orders(rows).groupBy(F.to_date("order_timestamp").alias("order_date")).agg(
-            F.count(F.lit(1)).alias("total_daily_orders")
-        )
-
-    mark = None
-    store = None
-    for version, cut in enumerate(cuts):
-        rows = raw
-        if mark is not None:
-            rows = rows.filter(F.col("file_modified") > F.lit(mark))
-        if cut is not None:
-            rows = rows.filter(F.col("file_modified") < F.lit(cut).cast("timestamp"))
-        new = totals_of(rows)
-        if store is None:
-            merged = new
-        else:
-            old = spark.read.parquet(store)
-            merged = old.join(new.withColumnRenamed("total_daily_orders", "add"), "order_date", "full").select(
-                "order_date",
-                (F.coalesce("total_daily_orders", F.lit(0)) + F.coalesce("add", F.lit(0))).alias("total_daily_orders"),
-            )
-        store = os.path.join(root, "totals", f"v{version:04d}")
-        merged.write.mode("overwrite").parquet(store)
-        newest = rows.agg(F.max("file_modified")).first()[0]
-        if newest is not None:
-            mark = newest
-        spark.createDataFrame([(version, mark)], "version int, high_water timestamp").write.mode("overwrite").parquet(
-            os.path.join(root, "marks", f"v{version:04d}")
-        )
-    return spark.read.parquet(store)
+    for cut in ("2022-04-01", "2022-05-01", "2022-06-01"):
+        fold_daily_orders(raw.where(F.col("file_modified") < F.lit(cut).cast("timestamp")), root)
+    return fold_daily_orders(raw, root)
 
 
 ORDERS_DAILY_INCREMENTAL_SQL = f"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomwork.operators.features import encode_categories
 from loomwork.operators.ordering import dense_number
 from loomwork.operators.timeseries import usable
 from loomwork.sources.tables import table
@@ -94,6 +95,12 @@ def orders_export_pages(spark: SparkSession, data_dir: str, size: int = 100) ->
     )
 
 
+def customer_segment_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's market segment as a number and as a row of zeros with one 1."""
+    customers = table(spark, data_dir, "customer").select("c_custkey", "c_mktsegment")
+    return encode_categories(customers, "c_mktsegment", "segment_index", "one_hot")
+
+
 CUSTOMER_SALES_RANKING_SQL = """
 WITH r AS (SELECT c_custkey, c_nationkey, round(sum(o_totalprice), 2) AS revenue
            FROM customer JOIN orders ON c_custkey = o_custkey WHERE o_totalprice IS NOT NULL GROUP BY ALL)
@@ -135,3 +142,10 @@ ORDERS_EXPORT_PAGES_SQL = """
 WITH o AS (SELECT *, row_number() OVER (ORDER BY o_orderdate DESC NULLS LAST, o_orderkey) - 1 AS place FROM orders)
 SELECT place // 100 + 1 AS page, CAST(place % 100 + 1 AS INTEGER) AS position, o_orderkey, o_orderdate, o_totalprice FROM o
 """
+
+CUSTOMER_SEGMENT_ENCODING_SQL = """
+WITH s AS (SELECT c_mktsegment, row_number() OVER (ORDER BY count(*) DESC, c_mktsegment) - 1 AS i FROM customer WHERE c_mktsegment IS NOT NULL GROUP BY 1)
+SELECT c_custkey, c_mktsegment, CAST(i AS INTEGER) AS segment_index,
+       list_transform(range((SELECT count(*) FROM s)), lambda k: CASE WHEN k = i THEN 1 ELSE 0 END) AS one_hot
+FROM customer LEFT JOIN s USING (c_mktsegment)
+"""

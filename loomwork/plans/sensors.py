@@ -454,6 +454,19 @@ def sensor_holt_winters(spark: SparkSession, data_dir: str, season: int = 24, ho
     return s.groupBy("id").applyInPandas(_holt_winters_group(season, horizon, alpha, beta, gamma), HW_SCHEMA)
 
 
+def sensor_rolling_covariance(spark: SparkSession, data_dir: str, periods: int = 30) -> DataFrame:
+    """How the means of two paired sensors vary together over the last ``periods`` quarters of an hour that both have."""
+    means = usable_series(spark, data_dir).groupBy("id", F.window("timestamp", "15 minutes").start.alias("period_start")).agg(F.avg("value").alias("mean"))
+    shared = table(spark, data_dir, "sensor_pairs")
+    for side, on in (("x", ["sensor_x"]), ("y", ["sensor_y", "period_start"])):
+        shared = shared.join(means.select(F.col("id").alias(f"sensor_{side}"), "period_start", F.col("mean").alias(f"mean_{side}")), on)
+    by_time = Window.partitionBy("pair_id").orderBy("period_start")
+    covariance = F.covar_pop("mean_x", "mean_y").over(by_time.rowsBetween(1 - periods, 0))
+    return shared.select(
+        "pair_id", "period_start", "mean_x", "mean_y", F.when(F.row_number().over(by_time) >= periods, covariance).alias("covariance")
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 
@@ -650,3 +663,12 @@ g AS (SELECT id, unnest(generate_series(min(bucket_start), max(bucket_start), IN
 SELECT g.id, g.bucket_start, coalesce(r.readings, 0) AS readings, r.avg_value, r.min_value, r.max_value
 FROM g LEFT JOIN r USING (id, bucket_start)
 """
+
+SENSOR_ROLLING_COVARIANCE_SQL = f"""
+WITH {_SERIES},
+m AS (SELECT id, time_bucket(INTERVAL 15 MINUTES, "timestamp", TIMESTAMPTZ '1970-01-01 00:00:00+00') AS period_start, avg(value) AS mean FROM u GROUP BY ALL)
+SELECT pair_id, x.period_start, x.mean AS mean_x, y.mean AS mean_y,
+       CASE WHEN row_number() OVER w >= 30 THEN covar_pop(x.mean, y.mean) OVER (w ROWS 29 PRECEDING) END AS covariance
+FROM sensor_pairs JOIN m x ON x.id = sensor_x JOIN m y ON y.id = sensor_y AND y.period_start = x.period_start
+WINDOW w AS (PARTITION BY pair_id ORDER BY x.period_start)
+"""

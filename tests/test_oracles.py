@@ -110,6 +110,8 @@ CASES = [
     (corpus.assemble_context, corpus.ASSEMBLE_CONTEXT_SQL),
     (sensors.sensor_upsample, sensors.SENSOR_UPSAMPLE_SQL),
     (orders.status_cube, orders.STATUS_CUBE_SQL),
+    (graph.friend_groups, graph.FRIEND_GROUPS_SQL),
+    (sensors.sensor_rolling_covariance, sensors.SENSOR_ROLLING_COVARIANCE_SQL),
     (warehouse.agg_grouped, warehouse.AGG_GROUPED_SQL),
     (warehouse.join_star, warehouse.JOIN_STAR_SQL),
     (warehouse.join_asof, warehouse.JOIN_ASOF_SQL),

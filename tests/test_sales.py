@@ -12,6 +12,7 @@ CASES = [
     (sales.sales_calendar, sales.SALES_CALENDAR_SQL),
     (sales.brand_price_returns, sales.BRAND_PRICE_RETURNS_SQL),
     (sales.orders_export_pages, sales.ORDERS_EXPORT_PAGES_SQL),
+    (sales.customer_segment_encoding, sales.CUSTOMER_SEGMENT_ENCODING_SQL),
 ]
 
 
