@@ -7,7 +7,9 @@ slice of rows at a time, so that no Python code runs per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +114,15 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every run of ``size`` consecutive words, in order."""
     first = np.arange(max(0, len(hashes) - size + 1))
     return mixed(_span_sums(hashes, first, first + size, _WINDOW_BASE))
+
+
+def overlap_test(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A function that tells whether a span shares a character with any of ``spans``, in logarithmic time."""
+    ordered = sorted(spans)
+    starts, reach = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return overlaps

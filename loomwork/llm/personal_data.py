@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm.buffers import arrow_udf, prepare_workers, utf8
+from loomwork.llm.buffers import arrow_udf, overlap_test, prepare_workers, utf8
 from loomwork.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -308,10 +308,10 @@ def personal_data(text: Column, model: SegmentModel) -> Column:
         for row in range(len(texts)):
             value = texts[row].as_py() if marked[row] or _has_written_at(data, offsets, row) else ""
             known = base_spans(value)
-            found = [(*span, True) for span in known]
+            found, taken = [(*span, True) for span in known], overlap_test((a, b) for _, a, b in known)
             for low, high in cue_windows(value):
                 for kind, a, b in model.entities(value[low:high]):
-                    if all(low + b <= x or low + a >= y for _, x, y in known):
+                    if not taken(low + a, low + b):
                         found.append((kind, low + a, low + b, False))
             found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
             out.append([{"kind": k, "start": a, "end": b, "matched": m} for k, a, b, m in found])

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm.buffers import arrow_udf, prepare_workers, row_slices, utf8, word_bounds
+from loomwork.llm.buffers import arrow_udf, overlap_test, prepare_workers, row_slices, utf8, word_bounds
 from loomwork.sources.tables import table
 
 MIN_LENGTH = 16
@@ -179,11 +179,14 @@ class SecretScanner:
             raw = data[offsets[row] : offsets[row + 1]].tobytes()
             small = raw.lower()
             spans = base_spans(raw.decode("utf-8")) if row in hexed or any(k in small for k in _KEYWORDS) else []
-            for low, high in random.get(row, ()):
-                first = len(raw[:low].decode("utf-8"))
-                last = first + high - low
-                if all(last <= a or first >= b for _, a, b in spans):
-                    spans.append(("random", first, last))
+            if row in random:
+                taken = overlap_test((a, b) for _, a, b in spans)
+                # Characters before each byte: all bytes but those that continue a character.
+                before = np.cumsum((data[offsets[row] : offsets[row + 1]] & 0xC0) != 0x80)
+                for low, high in random[row]:
+                    first = int(before[low]) - 1
+                    if not taken(first, first + high - low):
+                        spans.append(("random", first, first + high - low))
             out.append([{"kind": k, "start": a, "end": b} for k, a, b in sorted(spans, key=lambda s: s[1])])
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 

@@ -103,11 +103,14 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def covering_keys(host: Column, path: Column, path_sizes: Sequence[int]) -> Column:
-    """All rule keys that would cover the address, the longest first."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+def covering_keys(host: Column, path: Column, host_parts: Sequence[int], path_sizes: Sequence[int]) -> Column:
+    """All keys of rules that would cover the address, the longest first.
+
+    Rules have hosts of ``host_parts`` names between dots and paths of ``path_sizes`` characters.
+    """
+    parts = F.size(F.split(host, r"\."))
+    domains = F.filter(
+        F.array(*(F.when(parts >= n, F.substring_index(host, ".", -n)) for n in host_parts)), lambda d: d.isNotNull()
     )
     starts = F.filter(
         F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_sizes)), lambda p: p.isNotNull()
@@ -168,8 +171,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url: str
     allowed; so are NULL and addresses without ``://``, whose host and path are empty.
     """
     parts = pages.select(*keep, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    sizes = sorted({len(path) for _, _, path in rules})
-    keyed = parts.withColumn("keys", covering_keys(F.col("host"), F.col("path"), sizes))
+    names, sizes = sorted({host.count(".") + 1 for _, host, _ in rules}), sorted({len(path) for _, _, path in rules})
+    keyed = parts.withColumn("keys", covering_keys(F.col("host"), F.col("path"), names, sizes))
     cascades = build_cascades(pages.sparkSession, keyed.select("keys"), rules)
 
     def decide(lists: pa.Array) -> pa.Array:
