@@ -33,10 +33,22 @@ def tokens(df: DataFrame, id_col: str, text_col: str, pattern: str = LETTER_RUN)
     )
 
 
+def words_by_id(df: DataFrame, id_col: str, text_col: str, tokenize=token_array) -> DataFrame:
+    """(id, copies, words): all tokens of each id, and how many rows it has.
+
+    Whole texts are moved, which takes less room than their terms, and whatever is then
+    counted or joined by id stays where it is.
+    """
+    texts = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("copies"), F.collect_list(text_col).alias("texts"))
+    return texts.select(id_col, "copies", F.flatten(F.transform("texts", tokenize)).alias("words"))
+
+
 def term_counts(df: DataFrame, id_col: str, text_col: str, pattern: str = LETTER_RUN) -> DataFrame:
     """(id, term, term_count) for every term occurring in a document."""
-    t = df.select(id_col, F.explode(token_array(F.col(text_col), pattern)).alias("term"))
-    return t.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("term_count"))
+    words = words_by_id(df, id_col, text_col, lambda text: token_array(text, pattern))
+    return words.select(id_col, F.explode("words").alias("term")).groupBy(id_col, "term").agg(
+        F.count(F.lit(1)).alias("term_count")
+    )
 
 
 def bigrams(tok: Column) -> Column:
@@ -54,6 +66,12 @@ def pair_array(tok: Column) -> Column:
     return F.transform(nxt, lambda x, i: F.struct(F.element_at(tok, i + 1).alias("first"), x.alias("second")))
 
 
+def _tfidf_raw(counts: DataFrame, n_docs: int) -> DataFrame:
+    dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    idf = dfreq.select("term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+    return counts.join(idf, "term").withColumn("raw", F.col("term_count") * F.col("idf"))
+
+
 def tfidf(counts: DataFrame, id_col: str, n_docs: int) -> DataFrame:
     """Smoothed idf = ln((1 + N) / (1 + df)) + 1, raw weight count * idf, L2-normalized per document."""
     dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
@@ -63,6 +81,12 @@ def tfidf(counts: DataFrame, id_col: str, n_docs: int) -> DataFrame:
     return raw.join(norms, id_col).select(id_col, "term", (F.col("raw") / F.col("norm")).alias("weight"))
 
 
+def tfidf_norms(counts: DataFrame, id_col: str, n_docs: int) -> DataFrame:
+    """(id, norm): the length of each document's vector of raw weights, by which ``tfidf`` divides."""
+    raw = F.col("raw")
+    return _tfidf_raw(counts, n_docs).groupBy(id_col).agg(F.sqrt(F.sum(raw * raw)).alias("norm"))
+
+
 def top_k(scored: DataFrame, group: str, score: str, tie: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Best ``k`` rows per group by score (descending), ties to the smaller ``tie``.
 
@@ -75,22 +99,30 @@ def top_k(scored: DataFrame, group: str, score: str, tie: str, k: int, rank_col:
     return scored.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def bm25_scores(doc_tf: DataFrame, doc_len: DataFrame, query_terms: DataFrame, n_docs: int, avgdl: float,
-                k1: float = 1.5, b: float = 0.75) -> DataFrame:
+def bm25_scores(words: DataFrame, query_terms: DataFrame, k1: float = 1.5, b: float = 0.75) -> DataFrame:
     """Okapi BM25 of every (query, document) sharing a term.
 
-    doc_tf: (doc_id, term, f); doc_len: (doc_id, dl); query_terms: (item_id,
-    term, qn) with qn the term's repeats in the query.  A negative idf is
-    replaced by 0.25 times the mean idf over all corpus terms.
+    words: (doc_id, copies, words) as from ``words_by_id``; query_terms: (item_id, term, qn)
+    with qn the term's repeats in the query.  A negative idf is replaced by 0.25 times the
+    mean idf over all corpus terms.  The queries go to the documents, whose scores are
+    summed where they lie.
     """
-    nt = doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("nt"))
-    idf = nt.select("term", (F.log(n_docs - F.col("nt") + 0.5) - F.log(F.col("nt") + 0.5)).alias("idf"))
-    mean_idf = idf.agg(F.avg("idf")).first()[0] or 0.0
-    idf = idf.withColumn("idf", F.when(F.col("idf") < 0, F.lit(0.25 * mean_idf)).otherwise(F.col("idf")))
-    tf = doc_tf.join(doc_len, "doc_id")
+    length = F.size("words")
+    stats = words.agg(F.sum("copies").alias("n"), (F.sum(length * F.col("copies")) / F.sum("copies")).alias("avgdl")).first()
+    n_docs, avgdl = int(stats["n"] or 0), float(stats["avgdl"] or 0.0)
+    terms = words.select(F.explode(F.array_distinct("words")).alias("term"))
+    idf = F.log(n_docs - F.col("nt") + 0.5) - F.log(F.col("nt") + 0.5)
+    count = F.count(F.lit(1))
+    mean_idf = terms.groupBy("term").agg(count.alias("nt")).agg(F.avg(idf)).first()[0] or 0.0
+    asked = F.broadcast(query_terms.select("term").distinct())
+    rated = terms.join(asked, "term").groupBy("term").agg(count.alias("nt")).select(
+        "term", F.when(idf < 0, F.lit(0.25 * mean_idf)).otherwise(idf).alias("idf")
+    )
+    found = words.select("doc_id", "copies", length.alias("dl"), F.explode("words").alias("term")).join(asked, "term")
+    tf = found.groupBy("doc_id", "copies", "dl", "term").agg(count.alias("f"))
     denom = F.col("f") + k1 * (1 - b + b * F.col("dl") / F.lit(avgdl))
-    part = query_terms.join(idf, "term").join(tf, "term").select(
-        "item_id", "doc_id", (F.col("qn") * F.col("idf") * F.col("f") * (k1 + 1) / denom).alias("s")
+    part = tf.join(F.broadcast(query_terms.join(rated, "term")), "term").select(
+        "item_id", "doc_id", (F.col("copies") * F.col("qn") * F.col("idf") * F.col("f") * (k1 + 1) / denom).alias("s")
     )
     return part.groupBy("item_id", "doc_id").agg(F.sum("s").alias("score"))
 
