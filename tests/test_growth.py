@@ -30,3 +30,10 @@ def test_scores_are_summed_where_the_documents_lie(spark):
     scores = T.bm25_scores(T.words_by_id(docs, "doc_id", "text", T.whitespace_tokens), asked)
     assert "hashpartitioning(item_id" not in plan(scores)
     assert [r["doc_id"] for r in scores.orderBy("doc_id").collect()] == [1, 2]
+
+
+def test_copies_are_compared_once_and_a_repeated_row_is_one_document(spark, tmp_path):
+    text = "one two three four five six seven eight"
+    rows = [(1, text), (1, text), (2, text), (3, text + " nine"), (4, "something else that has nothing in common")]
+    found = retrieval.near_duplicate_documents(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string")))
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1.0), (1, 3, 0.8), (2, 3, 0.8)]
