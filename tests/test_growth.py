@@ -37,3 +37,14 @@ def test_copies_are_compared_once_and_a_repeated_row_is_one_document(spark, tmp_
     rows = [(1, text), (1, text), (2, text), (3, text + " nine"), (4, "something else that has nothing in common")]
     found = retrieval.near_duplicate_documents(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string")))
     assert sorted(map(tuple, found.collect())) == [(1, 2, 1.0), (1, 3, 0.8), (2, 3, 0.8)]
+
+
+def test_names_of_usual_length_are_not_joined_by_their_letter_pairs(spark):
+    left = spark.createDataFrame([(1, "Anna Belmont", "X"), (2, "Maximilian Featherstone", "X")], "id long, name string, city string")
+    right = spark.createDataFrame(
+        [("a", "Ana Belmont", "X"), ("b", "Anna Belmond", "X"), ("c", "Anna Belmont", "Y"), ("d", "Maximilien Fetherstone", "X")],
+        "pid string, name string, city string",
+    )
+    best = best_matches(left, right, "id", "pid", "name", "name", "city")
+    assert {r["id"]: r["pid"] for r in best.collect()} == {1: "a", 2: "d"}
+    assert "__key" in plan(best)
