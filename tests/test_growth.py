@@ -48,3 +48,9 @@ def test_names_of_usual_length_are_not_joined_by_their_letter_pairs(spark):
     best = best_matches(left, right, "id", "pid", "name", "name", "city")
     assert {r["id"]: r["pid"] for r in best.collect()} == {1: "a", 2: "d"}
     assert "__key" in plan(best)
+
+
+def test_a_block_keeps_k_neighbours_however_many_are_equal():
+    rows = [{"__id": i, "__v": np.array([1.0, 2.0]), "__is_q": q} for i in range(50) for q in (True, False)]
+    kept = V._topk_cosine_block(3, True)(pd.DataFrame(rows))
+    assert len(kept) == 150 and sorted(kept[kept["__id"] == 1]["__nid"]) == [0, 2, 3]
