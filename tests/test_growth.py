@@ -54,3 +54,13 @@ def test_a_block_keeps_k_neighbours_however_many_are_equal():
     rows = [{"__id": i, "__v": np.array([1.0, 2.0]), "__is_q": q} for i in range(50) for q in (True, False)]
     kept = V._topk_cosine_block(3, True)(pd.DataFrame(rows))
     assert len(kept) == 150 and sorted(kept[kept["__id"] == 1]["__nid"]) == [0, 2, 3]
+
+
+def test_approximate_neighbours_come_from_cells(spark):
+    rng = np.random.default_rng(4)
+    middles = rng.standard_normal((20, 16))
+    rows = [(i, (middles[i % 20] + 0.5 * rng.standard_normal(16)).tolist()) for i in range(1500)]
+    vectors = V.clean_vectors(spark.createDataFrame(rows, "__id long, v array<double>"), "__id", "v")
+    exact = {(r[0], r[2]) for r in V.knn_cosine(vectors, vectors, 5).collect()}
+    found = {(r[0], r[2]) for r in V.ann_cosine(vectors, 5, cell_size=100).collect()}
+    assert len(found) == 7500 and len(found & exact) >= 0.9 * len(exact)
