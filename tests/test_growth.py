@@ -64,3 +64,10 @@ def test_approximate_neighbours_come_from_cells(spark):
     exact = {(r[0], r[2]) for r in V.knn_cosine(vectors, vectors, 5).collect()}
     found = {(r[0], r[2]) for r in V.ann_cosine(vectors, 5, cell_size=100).collect()}
     assert len(found) == 7500 and len(found & exact) >= 0.9 * len(exact)
+
+
+def test_neighbours_are_found_without_rereading_the_rest_of_a_series(spark):
+    df = spark.createDataFrame([("k", 3), ("k", 1), ("k", 2)], "k string, s long").selectExpr("k", "timestamp_seconds(s) AS t", "s")
+    found = neighbors(df, "k", "t", ["s"])
+    assert "unboundedfollowing" not in plan(found)
+    assert {r["s"]: (r["__prev"] and r["__prev"]["s"], r["__next"] and r["__next"]["s"]) for r in found.collect()} == {1: (None, 2), 2: (1, 3), 3: (2, None)}
