@@ -71,3 +71,12 @@ def test_neighbours_are_found_without_rereading_the_rest_of_a_series(spark):
     found = neighbors(df, "k", "t", ["s"])
     assert "unboundedfollowing" not in plan(found)
     assert {r["s"]: (r["__prev"] and r["__prev"]["s"], r["__next"] and r["__next"]["s"]) for r in found.collect()} == {1: (None, 2), 2: (1, 3), 3: (2, None)}
+
+
+def test_gaps_of_a_sensor_are_found_without_rereading_its_readings(spark, tmp_path):
+    rows = [("s", 0), ("s", 3600), ("s", 7201), ("s", 200_000)]
+    readings = spark.createDataFrame(rows, "id string, s long").selectExpr("id", "timestamp_seconds(s) AS timestamp")
+    readings.write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    gaps = sensors.sensor_gaps(spark, str(tmp_path))
+    assert "unboundedfollowing" not in plan(gaps)
+    assert sorted(round(r["gap_minutes"], 3) for r in gaps.collect()) == [60.017, 3213.317]
