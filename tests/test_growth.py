@@ -80,3 +80,10 @@ def test_gaps_of_a_sensor_are_found_without_rereading_its_readings(spark, tmp_pa
     gaps = sensors.sensor_gaps(spark, str(tmp_path))
     assert "unboundedfollowing" not in plan(gaps)
     assert sorted(round(r["gap_minutes"], 3) for r in gaps.collect()) == [60.017, 3213.317]
+
+
+def test_languages_are_scored_in_one_row_per_document(spark, tmp_path):
+    rows = [(1, "the cat", "en"), (2, "die katze", "de"), (3, "the die the", None), (4, None, "en")]
+    found = corpus.detect_language(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string, lang string")))
+    assert not re.search(r"hashpartitioning\(doc_id#\d+l?, lang#", plan(found))
+    assert {r["doc_id"]: r["predicted_lang"] for r in found.collect()} == {1: "en", 2: "de", 3: "en", 4: None}
