@@ -74,11 +74,8 @@ def _tfidf_raw(counts: DataFrame, n_docs: int) -> DataFrame:
 
 def tfidf(counts: DataFrame, id_col: str, n_docs: int) -> DataFrame:
     """Smoothed idf = ln((1 + N) / (1 + df)) + 1, raw weight count * idf, L2-normalized per document."""
-    dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = dfreq.select("term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
-    raw = counts.join(idf, "term").withColumn("raw", F.col("term_count") * F.col("idf"))
-    norms = raw.groupBy(id_col).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norms, id_col).select(id_col, "term", (F.col("raw") / F.col("norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
+    return _tfidf_raw(counts, n_docs).select(id_col, "term", (F.col("raw") / norm).alias("weight"))
 
 
 def tfidf_norms(counts: DataFrame, id_col: str, n_docs: int) -> DataFrame:

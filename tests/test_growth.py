@@ -87,3 +87,11 @@ def test_languages_are_scored_in_one_row_per_document(spark, tmp_path):
     found = corpus.detect_language(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string, lang string")))
     assert not re.search(r"hashpartitioning\(doc_id#\d+l?, lang#", plan(found))
     assert {r["doc_id"]: r["predicted_lang"] for r in found.collect()} == {1: "en", 2: "de", 3: "en", 4: None}
+
+
+def test_terms_are_counted_where_the_documents_lie(spark):
+    docs = spark.createDataFrame([(1, "a b b"), (1, "b"), (2, None)], "doc_id long, text string")
+    counts = T.term_counts(docs, "doc_id", "text")
+    assert plan(counts).count("exchange hashpartitioning") == 1 and "hashpartitioning(doc_id#" in plan(counts)
+    assert "term#" not in plan(counts).split("exchange hashpartitioning(")[1].split(")")[0]
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 3)]
