@@ -95,3 +95,10 @@ def test_terms_are_counted_where_the_documents_lie(spark):
     assert plan(counts).count("exchange hashpartitioning") == 1 and "hashpartitioning(doc_id#" in plan(counts)
     assert "term#" not in plan(counts).split("exchange hashpartitioning(")[1].split(")")[0]
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 3)]
+
+
+def test_word_pairs_are_counted_where_the_documents_lie(spark, tmp_path):
+    rows = [(1, "a b a b"), (2, "b a")]
+    found = corpus.corpus_ngrams(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string")))
+    assert not re.search(r"hashpartitioning\(doc_id#\d+l?, ngram#", plan(found))
+    assert sorted(map(tuple, found.collect())) == [("a b", 2, 1), ("b a", 2, 2)]
