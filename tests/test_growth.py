@@ -32,6 +32,19 @@ def test_scores_are_summed_where_the_documents_lie(spark):
     assert [r["doc_id"] for r in scores.orderBy("doc_id").collect()] == [1, 2]
 
 
+def test_texts_are_scored_without_being_moved(spark):
+    rows = [(i, f"word{i} common common") for i in range(40)] + [(90, "rare common"), (90, "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(7, "rare", 1), (7, "common", 2)], "item_id long, term string, qn long")
+    once = docs.where("doc_id < 90")
+    assert "exchange hashpartitioning" not in plan(T.bm25_scores(T.words_in_place(once, "doc_id", "text", T.whitespace_tokens), asked))
+    by_id, in_place = (
+        {r["doc_id"]: round(r["score"], 9) for r in T.bm25_scores(words(docs, "doc_id", "text", T.whitespace_tokens), asked).collect()}
+        for words in (T.words_by_id, T.words_in_place)
+    )
+    assert by_id == in_place and len(in_place) == 41 and max(in_place, key=in_place.get) == 90
+
+
 def test_copies_are_compared_once_and_a_repeated_row_is_one_document(spark, tmp_path):
     text = "one two three four five six seven eight"
     rows = [(1, text), (1, text), (2, text), (3, text + " nine"), (4, "something else that has nothing in common")]
