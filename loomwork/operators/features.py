@@ -13,11 +13,14 @@ position q * (n - 1) of the sorted values.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomwork.functions.udfs import vectorized
 from loomwork.operators.ordering import dense_number
 
 
@@ -280,67 +283,73 @@ def chi_square_scores(df: DataFrame, label: str, features: dict[str, Column]) ->
     )
 
 
-def _knn_block(cols: list[str], k: int):
-    def run(pdf):
-        import pandas as pd
-
-        q = pdf[pdf["__is_q"]]
-        c = pdf[~pdf["__is_q"]]
-        if q.empty or c.empty:
-            return pd.DataFrame({"__tid": [], "__d": [], "__y": []})
-        qx = q[cols].to_numpy(dtype=float)
-        cx = c[cols].to_numpy(dtype=float)
-        cy = c["__y"].to_numpy(dtype=float)
-        d = np.sqrt(((qx[:, None, :] - cx[None, :, :]) ** 2).sum(axis=2))
-        take = min(k, d.shape[1])
-        kth = np.partition(d, take - 1, axis=1)[:, take - 1]
-        out_t, out_d, out_y = [], [], []
-        tid = q["__tid"].to_numpy()
-        for i in range(d.shape[0]):
-            sel = np.nonzero(d[i] <= kth[i])[0]
-            out_t.extend([tid[i]] * len(sel))
-            out_d.extend(d[i, sel].tolist())
-            out_y.extend(cy[sel].tolist())
-        return pd.DataFrame({"__tid": out_t, "__d": out_d, "__y": out_y})
+def _near_boxes(boxes: list, k: int):
+    """The numbers of the boxes that can hold one of the k donors nearest to a point."""
+    number, size = (np.array([box[c] for box in boxes]) for c in ("__box", "size"))
+    low, high = (np.array([box[c] for box in boxes], dtype=float) for c in ("low", "high"))
+
+    def near(point) -> np.ndarray:
+        least = np.sqrt((np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(axis=1))
+        most = np.sqrt((np.maximum(abs(low - point), abs(high - point)) ** 2).sum(axis=1))
+        return number[least <= most[size >= k].min(initial=np.inf) * (1 + 1e-9)]
+
+    return vectorized(lambda points: points.map(near), "array<long>")
+
+
+def _nearest_in_box(cols: list[str], k: int):
+    """Donors of a box by distance from each point, as far as its k-th nearest there."""
+
+    def run(asked: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
+        x, found = donors[cols].to_numpy(), []
+        step = max(1, 2_000_000 // max(1, len(x)))
+        for start in range(0, len(asked) if len(x) else 0, step):
+            some = asked[cols].iloc[start : start + step]
+            d = np.sqrt(((some.to_numpy()[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+            take = min(k, len(x)) - 1
+            row, donor = np.nonzero(d <= np.partition(d, take, axis=1)[:, take, None])
+            near = some.iloc[row].reset_index(drop=True).assign(__d=d[row, donor])
+            near["__n"], near["__y"] = donors["__n"].to_numpy()[donor], donors["__y"].to_numpy()[donor]
+            found.append(near.groupby([*cols, "__d"], as_index=False).sum())
+        return pd.concat(found) if found else pd.DataFrame({c: [] for c in [*cols, "__d", "__n", "__y"]})
 
     return run
 
 
 def knn_impute_mean(targets: DataFrame, donors: DataFrame, cols: list[str], value: str, k: int = 5,
-                    block_size: int = 2048) -> DataFrame:
+                    box_size: int = 1024) -> DataFrame:
     """For each target row, the mean ``value`` of all donors within its k-th smallest
     Euclidean distance on ``cols`` (ties at the k-th distance included), and their count.
 
-    Exact, as a blocked brute force: each (target block, donor block) task
-    keeps its donors within the local k-th distance, which always contains
-    every donor within the global one; a final ranking per target finds the
-    global k-th distance.  ``targets`` needs a unique ``__tid``.
+    Exact, without comparing all pairs: donors are sorted into boxes of about ``box_size``
+    points, and a target is compared only with boxes that can hold one of its k nearest.
+    ``targets`` needs a unique ``__tid``.
     """
-    from loomwork.functions.udfs import ship_package
-
-    ship_package(targets.sparkSession)
-    nt, nd = targets.count(), donors.count()
-    tb, db = max(1, -(-nt // block_size)), max(1, -(-nd // block_size))
-    q = targets.select(
-        "__tid", *[F.col(c).cast("double").alias(c) for c in cols], F.lit(None).cast("double").alias("__y"),
-        F.lit(True).alias("__is_q"), F.pmod(F.xxhash64("__tid"), F.lit(tb)).cast("int").alias("__qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(db - 1))).alias("__cb"),
-    )
-    d = donors.select(
-        F.lit(None).cast("long").alias("__tid"), *[F.col(c).cast("double").alias(c) for c in cols],
-        F.col(value).cast("double").alias("__y"), F.lit(False).alias("__is_q"),
-        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("__qb"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(db)).cast("int").alias("__cb"),
-    )
-    cand = q.unionByName(d).groupBy("__qb", "__cb").applyInPandas(
-        _knn_block(cols, k), "__tid long, __d double, __y double"
-    )
-    w = Window.partitionBy("__tid").orderBy("__d")
-    ranked = cand.withColumn("__r", F.row_number().over(w)).withColumn("__n", F.count(F.lit(1)).over(
-        Window.partitionBy("__tid")))
-    kth = ranked.filter(F.col("__r") == F.least(F.lit(k), F.col("__n"))).select("__tid", F.col("__d").alias("__kd"))
-    within = cand.join(kth, "__tid").filter(F.col("__d") <= F.col("__kd"))
-    return within.groupBy("__tid").agg(F.avg("__y").alias("imputed"), F.count(F.lit(1)).alias("donors"))
+    numbers = [F.col(c).cast("double").alias(c) for c in cols]
+    known = ~reduce(or_, (F.isnan(c) for c in cols))
+    points = donors.select(*numbers, F.col(value).cast("double").alias("__y")).where(known).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("__y").alias("__y")
+    ).checkpoint()
+    parts = max(1, round((points.count() / box_size) ** (1 / len(cols))))
+    cuts = points.approxQuantile(cols, [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else [[]] * len(cols)
+    box = F.lit(0).cast("long")
+    for c, at in zip(cols, cuts):
+        box = box * parts + sum(((F.col(c) >= cut).cast("long") for cut in at), F.lit(0))
+    points = points.withColumn("__box", box)
+    boxes = points.groupBy("__box").agg(
+        F.sum("__n").alias("size"), F.array(*(F.min(c) for c in cols)).alias("low"), F.array(*(F.max(c) for c in cols)).alias("high")
+    ).collect()
+    rows = targets.select("__tid", *numbers)
+    asked = rows.select(*cols).where(known).distinct()
+    if not boxes:
+        return rows.where("false").select("__tid", F.lit(0.0).alias("imputed"), F.lit(0).cast("long").alias("donors"))
+    asked = asked.withColumn("__box", F.explode(_near_boxes(boxes, k)(F.array(*cols))))
+    found = asked.groupBy("__box").cogroup(points.groupBy("__box")).applyInPandas(
+        _nearest_in_box(cols, k), ", ".join(f"`{c}` double" for c in cols) + ", __d double, __n long, __y double"
+    ).groupBy(*cols, "__d").agg(F.sum("__n").alias("__n"), F.sum("__y").alias("__y"))
+    nearer = F.sum("__n").over(Window.partitionBy(*cols).orderBy("__d").rowsBetween(Window.unboundedPreceding, -1))
+    within = found.withColumn("__nearer", F.coalesce(nearer, F.lit(0))).where(F.col("__nearer") < k)
+    filled = within.groupBy(*cols).agg((F.sum("__y") / F.sum("__n")).alias("imputed"), F.sum("__n").alias("donors"))
+    return rows.join(filled, cols).select("__tid", "imputed", "donors")
 
 
 def encode_categories(df: DataFrame, column: str, index: str, one_hot: str) -> DataFrame:

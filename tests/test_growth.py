@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pandas as pd
 
+from loomwork.operators import features as FT
 from loomwork.operators import text as T
 from loomwork.operators import vectors as V
 from loomwork.operators.fuzzy import best_matches
@@ -115,3 +116,35 @@ def test_word_pairs_are_counted_where_the_documents_lie(spark, tmp_path):
     found = corpus.corpus_ngrams(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string")))
     assert not re.search(r"hashpartitioning\(doc_id#\d+l?, ngram#", plan(found))
     assert sorted(map(tuple, found.collect())) == [("a b", 2, 1), ("b a", 2, 2)]
+
+
+def test_donors_far_away_are_not_compared(spark):
+    rng = np.random.default_rng(8)
+    rows = [(*map(float, p), float(i)) for i, p in enumerate(np.round(rng.uniform(0, 40, (3000, 2))))]
+    asked = [(i, *map(float, p)) for i, p in enumerate(rng.integers(-5, 45, (60, 2)))]
+    donors, targets = spark.createDataFrame(rows, "a double, b double, y double"), spark.createDataFrame(asked, "__tid long, a double, b double")
+    filled = FT.knn_impute_mean(targets, donors, ["a", "b"], "y", box_size=50)
+    assert "cogroup" in plan(filled)
+    x = np.array(rows)
+    for tid, imputed, count in filled.collect():
+        d = np.sqrt(((x[:, :2] - asked[tid][1:]) ** 2).sum(axis=1))
+        near = x[d <= np.sort(d)[4], 2]
+        assert count == len(near) and abs(imputed - near.mean()) < 1e-9
+    assert filled.count() == 60
+    boxes = [{"__box": i, "size": 9, "low": [10.0 * i], "high": [10.0 * i + 9]} for i in range(100)]
+    assert list(FT._near_boxes(boxes, 5).func(pd.Series([[505.0]]))[0]) == [50, 51]
+
+
+def test_word_vectors_are_trained_in_shares(spark, tmp_path, monkeypatch):
+    shares = []
+
+    class Trained(retrieval.Word2Vec):
+        def fit(self, docs):
+            shares.append(self.getNumPartitions())
+            return super().fit(docs)
+
+    monkeypatch.setattr(retrieval, "Word2Vec", Trained)
+    rows = [(i, "red green blue " * 10) for i in range(20)]
+    found = retrieval.word_vectors(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string")), k=2, share=200)
+    assert sorted({r["word"] for r in found.collect()}) == ["blue", "green", "red"] and found.count() == 6
+    assert shares == [3]
