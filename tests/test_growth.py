@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from loomwork.operators import features as FT
 from loomwork.operators import text as T
@@ -13,6 +14,7 @@ from loomwork.operators import vectors as V
 from loomwork.operators.fuzzy import best_matches
 from loomwork.operators.timeseries import neighbors
 from loomwork.plans import corpus, retrieval, sensors
+from loomwork.sources.messages import json_shape
 
 
 def plan(df) -> str:
@@ -148,3 +150,10 @@ def test_word_vectors_are_trained_in_shares(spark, tmp_path, monkeypatch):
     found = retrieval.word_vectors(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string")), k=2, share=200)
     assert sorted({r["word"] for r in found.collect()}) == ["blue", "green", "red"] and found.count() == 6
     assert shares == [3]
+
+
+def test_a_payload_is_parsed_once_for_all_its_fields(spark):
+    rows = [('{"b": 1, "a": null, "c": {"d": []}, "B": "x", "e": [1], "f": true, "g": 1.5}',), ("[1]",), ("{",), (None,)]
+    found = spark.createDataFrame(rows, "t string").select(json_shape(F.col("t")).alias("shape"))
+    assert found._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
+    assert [r["shape"] for r in found.collect()] == ["B:string,a:null,b:number,c:object,e:array,f:boolean,g:number", *["invalid"] * 3]
