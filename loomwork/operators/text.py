@@ -46,7 +46,7 @@ def words_by_id(df: DataFrame, id_col: str, text_col: str, tokenize=token_array)
     counted or joined by id stays where it is.
     """
     texts = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("copies"), F.collect_list(text_col).alias("texts"))
-    return texts.select(id_col, "copies", F.flatten(F.transform("texts", tokenize)).alias("words"))
+    return texts.select(id_col, "copies", F.flatten(F.transform("texts", lambda text: tokenize(text))).alias("words"))
 
 
 def words_in_place(df: DataFrame, id_col: str, text_col: str, tokenize=token_array) -> DataFrame:

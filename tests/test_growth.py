@@ -157,3 +157,13 @@ def test_a_payload_is_parsed_once_for_all_its_fields(spark):
     found = spark.createDataFrame(rows, "t string").select(json_shape(F.col("t")).alias("shape"))
     assert found._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
     assert [r["shape"] for r in found.collect()] == ["B:string,a:null,b:number,c:object,e:array,f:boolean,g:number", *["invalid"] * 3]
+
+
+def test_queries_go_to_the_documents_they_search(spark, tmp_path):
+    docs = [(1, "red green blue"), (2, "Blue red"), (3, None), (None, "red blue grey")]
+    asked = [(7, "red, blue"), (8, "blue grey"), (9, "red black"), (10, "12"), (None, "red")]
+    for folder, more, expected in (("once", [], []), ("again", [(1, "grey")], [(8, 1, 2)])):
+        tables = {"documents": (docs + more, "doc_id long, text string"), "benchmark": (asked, "item_id long, text string")}
+        found = corpus.keyword_search(spark, write(spark, tmp_path / folder, **tables))
+        assert more or "hashpartitioning(doc_id#" not in plan(found)
+        assert sorted(map(tuple, found.collect())) == [(7, 1, 2), (7, 2, 2), *expected]
