@@ -102,9 +102,10 @@ def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bought = F.col("event_name") == PURCHASE
     revenue = F.when(bought, F.coalesce("ecommerce.purchase_revenue_in_usd", F.lit(0.0)))
-    touches = clicks(spark, data_dir).where("user_id IS NOT NULL AND event_timestamp IS NOT NULL").groupBy(
-        "user_id", F.timestamp_micros("event_timestamp").alias("at"), "traffic_source"
-    ).agg(F.count("*").alias("n"), F.sum(revenue).alias("revenue"))
+    # Filtered only once they are stored, as a condition on decoded fields would decode each message again.
+    touches = clicks(spark, data_dir).groupBy("user_id", F.timestamp_micros("event_timestamp").alias("at"), "traffic_source").agg(
+        F.count("*").alias("n"), F.sum(revenue).alias("revenue")
+    ).checkpoint().where("user_id IS NOT NULL AND at IS NOT NULL")
     # A struct, because the least of plain values would skip NULL.
     times = touches.groupBy("user_id", "at").agg(
         F.sum("revenue").alias("revenue"), F.min(F.struct("traffic_source")).alias("source"),

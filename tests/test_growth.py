@@ -13,7 +13,7 @@ from loomwork.operators import text as T
 from loomwork.operators import vectors as V
 from loomwork.operators.fuzzy import best_matches
 from loomwork.operators.timeseries import neighbors
-from loomwork.plans import corpus, retrieval, sensors
+from loomwork.plans import behaviour, corpus, retrieval, sensors
 from loomwork.sources.messages import json_shape
 
 
@@ -167,3 +167,19 @@ def test_queries_go_to_the_documents_they_search(spark, tmp_path):
         found = corpus.keyword_search(spark, write(spark, tmp_path / folder, **tables))
         assert more or "hashpartitioning(doc_id#" not in plan(found)
         assert sorted(map(tuple, found.collect())) == [(7, 1, 2), (7, 2, 2), *expected]
+
+
+def test_attribution_decodes_each_event_once(spark, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        decoded.add(1)
+        return name
+
+    # Made-up events of one user, and one without a user.
+    rows = [("u", 1, "ad", "view", None), ("u", 2, "mail", "finalize", 8.0), ("u", 3, "ad", "view", None), (None, 4, "web", "finalize", 5.0)]
+    events = spark.createDataFrame(rows, "user_id string, event_timestamp long, traffic_source string, event_name string, usd double")
+    events = events.select("*", F.struct(F.col("usd").alias("purchase_revenue_in_usd")).alias("ecommerce"))
+    monkeypatch.setattr(behaviour, "clicks", lambda *_: events.withColumn("event_name", F.udf(count)("event_name")))
+    found = {tuple(r) for r in behaviour.channel_attribution(spark, "").collect()}
+    assert found == {("ad", 8.0, 0.0, 4.0), ("mail", 0.0, 8.0, 4.0)} and decoded.value == len(rows)
