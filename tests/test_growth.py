@@ -169,6 +169,16 @@ def test_queries_go_to_the_documents_they_search(spark, tmp_path):
         assert sorted(map(tuple, found.collect())) == [(7, 1, 2), (7, 2, 2), *expected]
 
 
+def test_pages_are_cleaned_without_python(spark, tmp_path):
+    html = "<title>A &amp;lt; B</title><p>&#x1F600;&#65;&#65279;&#x110000;&nbsp;&copy; &#0039;&&quot;</p>"
+    pages = [(1, "http://Example.com/a", html), (2, None, None)]
+    found = corpus.pages_to_documents(spark, write(spark, tmp_path, pages=(pages, "page_id long, url string, html string")))
+    assert "python" not in plan(found)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "http://Example.com/a", "example.com", "A &lt; B", "A &lt; B \U0001f600A\ufeff&#x110000; &copy; '&\""), (2, None, None, None, None)
+    }
+
+
 def test_attribution_decodes_each_event_once(spark, monkeypatch):
     decoded = spark.sparkContext.accumulator(0)
 
