@@ -60,11 +60,19 @@ def words_in_place(df: DataFrame, id_col: str, text_col: str, tokenize=token_arr
 
 
 def term_counts(df: DataFrame, id_col: str, text_col: str, pattern: str = LETTER_RUN) -> DataFrame:
-    """(id, term, term_count) for every term occurring in a document."""
-    words = words_by_id(df, id_col, text_col, lambda text: token_array(text, pattern))
-    return words.select(id_col, F.explode("words").alias("term")).groupBy(id_col, "term").agg(
-        F.count(F.lit(1)).alias("term_count")
-    )
+    """(id, term, term_count) for every term occurring in a document.
+
+    Each document's words are sorted and counted by themselves, so a task holds the terms of
+    one document at a time rather than those of all its documents.
+    """
+    words = words_by_id(df, id_col, text_col, lambda text: token_array(text, pattern)).select(id_col, F.sort_array("words").alias("words"))
+    # Where each term's run of equal words begins.
+    first = F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i - 1)), i))
+    runs = words.select(id_col, "words", F.array_compact(first).alias("first"))
+    counted = F.transform("first", lambda at, run: F.struct(
+        F.get("words", at).alias("term"), (F.coalesce(F.get("first", run + 1), F.size("words")) - at).cast("long").alias("term_count")
+    ))
+    return runs.select(id_col, F.inline(counted))
 
 
 def bigrams(tok: Column) -> Column:

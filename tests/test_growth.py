@@ -113,6 +113,15 @@ def test_terms_are_counted_where_the_documents_lie(spark):
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 3)]
 
 
+def test_a_task_holds_the_terms_of_one_document_at_a_time(spark):
+    rows = [(1, "b a B c b"), (1, "a"), (2, None), (3, ""), (4, "?! 12"), (None, "a"), (None, "a d"), (5, "a")]
+    counts = T.term_counts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert not re.search(r"keys=\[[^]]*term#", plan(counts))
+    assert counts.dtypes == [("doc_id", "bigint"), ("term", "string"), ("term_count", "bigint")]
+    found = sorted(map(tuple, counts.collect()), key=str)
+    assert found == [(1, "a", 2), (1, "b", 3), (1, "c", 1), (5, "a", 1), (None, "a", 2), (None, "d", 1)]
+
+
 def test_word_pairs_are_counted_where_the_documents_lie(spark, tmp_path):
     rows = [(1, "a b a b"), (2, "b a")]
     found = corpus.corpus_ngrams(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string")))
