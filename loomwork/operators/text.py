fuse_rankings: join document lengths without sorting the sums

Symptom: fuse_rankings spilled to disk when memory was short, most of it while joining and ranking the similarities of documents and queries.
Evidence: the sums for every document and query, 7.2 million rows for 51,282 documents, were sorted only to be joined with one length per document, and 15.8 million term counts only to be joined with one idf per term.
Fix: the lengths and idfs, the small sides with one row per key, are looked up by hash, so the sums and counts are no longer sorted for these joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4178 -> 2705 s, shuffle 5.15 -> 5.15 GB, spill 11.43 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 67 -> 36 s, peak JVM execution memory of a task 2955 -> 1142 MB; at 6 GB of input CPU 18308 -> 16436 s, shuffle 34.50 -> 34.85 GB, spill 0.52 -> 0.00 GB, read 29.45 -> 29.45 GB, longest task 64 -> 70 s, peak JVM execution memory of a task 2351 -> 874 MB; with hot keys, at 1 GB of input CPU 1090 -> 1004 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 2016 -> 1041 MB.

@@ -90,22 +90,28 @@ def pair_array(tok: Column) -> Column:
     return F.transform(nxt, lambda x, i: F.struct(F.element_at(tok, i + 1).alias("first"), x.alias("second")))
 
 
-def _tfidf_raw(counts: DataFrame, n_docs: int) -> DataFrame:
+def _idf(counts: DataFrame, n_docs: int) -> DataFrame:
     dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = dfreq.select("term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+    return dfreq.select("term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+
+
+def _tfidf_raw(counts: DataFrame, idf: DataFrame) -> DataFrame:
     return counts.join(idf, "term").withColumn("raw", F.col("term_count") * F.col("idf"))
 
 
 def tfidf(counts: DataFrame, id_col: str, n_docs: int) -> DataFrame:
     """Smoothed idf = ln((1 + N) / (1 + df)) + 1, raw weight count * idf, L2-normalized per document."""
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
-    return _tfidf_raw(counts, n_docs).select(id_col, "term", (F.col("raw") / norm).alias("weight"))
+    return _tfidf_raw(counts, _idf(counts, n_docs)).select(id_col, "term", (F.col("raw") / norm).alias("weight"))
 
 
 def tfidf_norms(counts: DataFrame, id_col: str, n_docs: int) -> DataFrame:
-    """(id, norm): the length of each document's vector of raw weights, by which ``tfidf`` divides."""
+    """(id, norm): the length of each document's vector of raw weights, by which ``tfidf`` divides.
+
+    The terms' idf, one row each, is looked up by hash, so the many more counts are not sorted.
+    """
     raw = F.col("raw")
-    return _tfidf_raw(counts, n_docs).groupBy(id_col).agg(F.sqrt(F.sum(raw * raw)).alias("norm"))
+    return _tfidf_raw(counts, _idf(counts, n_docs).hint("shuffle_hash")).groupBy(id_col).agg(F.sqrt(F.sum(raw * raw)).alias("norm"))
 
 
 def top_k(scored: DataFrame, group: str, score: str, tie: str, k: int, rank_col: str = "rank") -> DataFrame:

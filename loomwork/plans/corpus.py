@@ -391,7 +391,9 @@ def tfidf_ranking(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     qw = qi.join(qnorm, "item_id").select("item_id", "term", weight.alias("qw"))
     # Only the documents' lengths take all of their terms; the sums take those that are asked for.
     sums = found.join(F.broadcast(qw), "term").groupBy("doc_id", "item_id").agg(F.sum(F.col("qw") * F.col("term_count")).alias("dot"))
-    sims = sums.join(T.tfidf_norms(counts, "doc_id", n), "doc_id").select("item_id", "doc_id", (F.col("dot") / F.col("norm")).alias("sim"))
+    # A document has one length but a sum for every query, so the lengths are hashed and the sums not sorted.
+    norms = T.tfidf_norms(counts, "doc_id", n).hint("shuffle_hash")
+    sims = sums.join(norms, "doc_id").select("item_id", "doc_id", (F.col("dot") / F.col("norm")).alias("sim"))
     ranked = T.top_k(sims.filter(F.col("sim") > 0), "item_id", "sim", "doc_id", k)
     return ranked.select("item_id", F.col("rank").cast("int"), "doc_id", F.col("sim").alias("similarity"))
 

@@ -122,6 +122,20 @@ def test_a_task_holds_the_terms_of_one_document_at_a_time(spark):
     assert found == [(1, "a", 2), (1, "b", 3), (1, "c", 1), (5, "a", 1), (None, "a", 2), (None, "d", 1)]
 
 
+def test_similarities_are_found_without_sorting_terms_or_sums(spark, tmp_path):
+    docs = [(1, "red chair red"), (2, "blue chair"), (3, None), (4, "lamp"), (4, "blue"), (None, "red chair")]
+    asked = [(7, "red chair"), (8, "blue"), (9, "nothing here"), (10, None)]
+    folder = write(spark, tmp_path, documents=(docs, "doc_id long, text string"), benchmark=(asked, "item_id long, text string"))
+    ranked = corpus.tfidf_ranking(spark, folder, 5)
+    assert {"term", "doc_id"} <= set(re.findall(r"shuffledhashjoin \[(\w+)#", plan(ranked)))
+    found = sorted(map(tuple, ranked.select("item_id", "rank", "doc_id").collect()))
+    assert found == [(7, 1, 1), (7, 2, 2), (8, 1, 2), (8, 2, 4)]
+    idf = {term: np.log(7 / (1 + df)) + 1 for term, df in {"red": 2, "chair": 3, "blue": 2, "lamp": 1}.items()}
+    best = ranked.where("item_id = 7 AND rank = 1").first()["similarity"]
+    dot, lengths = 2 * idf["red"] ** 2 + idf["chair"] ** 2, np.hypot(2 * idf["red"], idf["chair"]) * np.hypot(idf["red"], idf["chair"])
+    assert abs(best - dot / lengths) < 1e-9
+
+
 def test_word_pairs_are_counted_where_the_documents_lie(spark, tmp_path):
     rows = [(1, "a b a b"), (2, "b a")]
     found = corpus.corpus_ngrams(spark, write(spark, tmp_path, documents=(rows, "doc_id long, text string")))
